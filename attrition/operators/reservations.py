@@ -9,8 +9,8 @@ from attrition.functions import expressions as X
 
 
 def normalize_channel(c: str = "channel"):
-    """Booking channel trimmed of blanks and lower-cased; null stays null."""
-    return F.lower(X.trim_blanks(c))
+    """Booking channel with surrounding blanks trimmed, lower-cased; null stays null."""
+    return F.lower(F.trim(F.col(c)))
 
 
 def counts_by_state_channel(reservations: DataFrame) -> DataFrame:
