@@ -104,7 +104,10 @@ def load_ensemble(nodes: DataFrame, trees: DataFrame, num_features: int = S.NUM_
                     f"tree {r['treeID']} node {r['id']} splits on slot {r['feature']}, "
                     f"outside the {num_features}-slot layout"
                 )
-        by_tree.setdefault(r["treeID"], {})[r["id"]] = Node(
+        tree = by_tree.setdefault(r["treeID"], {})
+        if r["id"] in tree:
+            raise ModelMismatch(f"tree {r['treeID']} defines node {r['id']} more than once")
+        tree[r["id"]] = Node(
             prediction=float(r["prediction"]),
             feature=int(r["feature"]) if r["feature"] is not None else -1,
             threshold=float(thresholds[0]) if thresholds else 0.0,
@@ -183,41 +186,43 @@ def _tree_summarizer(num_features: int):
 
     def summarize(pdf: pd.DataFrame) -> pd.DataFrame:
         tree_id = int(pdf["treeID"].iloc[0])
-        ids = [int(i) for i in pdf["id"]]
-        left = dict(zip(ids, (int(v) for v in pdf["left"])))
-        right = dict(zip(ids, (int(v) for v in pdf["right"])))
-        feature = dict(zip(ids, (int(v) if v == v else -1 for v in pdf["feature"])))
-        n_thresholds = dict(zip(ids, (int(v) for v in pdf["n_thresholds"])))
-        leaf = {i: left[i] < 0 for i in ids}
-        ok = len(set(ids)) == len(ids) and 0 in left
+        rows = [
+            (int(i), int(l), int(r), int(f) if f == f else -1, int(nt))
+            for i, l, r, f, nt in zip(pdf["id"], pdf["left"], pdf["right"], pdf["feature"], pdf["n_thresholds"])
+        ]
+        ids = [row[0] for row in rows]
+        by_id: dict[int, list[tuple[int, int, int, int, int]]] = {}
+        for row in rows:
+            by_id.setdefault(row[0], []).append(row)
+        ok = len(set(ids)) == len(ids) and 0 in by_id
         parents: dict[int, int] = {}
-        for i in set(ids):
-            if leaf[i]:
-                ok = ok and left[i] == -1 and right[i] == -1
+        for i, l, r, f, nt in rows:
+            if l < 0:
+                ok = ok and l == -1 and r == -1
                 continue
-            ok = ok and n_thresholds[i] == 1 and 0 <= feature[i] < num_features
-            for child in (left[i], right[i]):
-                ok = ok and child in left
+            ok = ok and nt == 1 and 0 <= f < num_features
+            for child in (l, r):
+                ok = ok and child in by_id
                 parents[child] = parents.get(child, 0) + 1
-        ok = ok and all(parents.get(i, 0) == (0 if i == 0 else 1) for i in set(ids))
-        depth, frontier, level, seen = 0, ([0] if 0 in left else []), 0, set()
-        while frontier:
+        ok = ok and all(parents.get(i, 0) == (0 if i == 0 else 1) for i in by_id)
+        # Longest path from the root to a leaf, following every definition of a node id;
+        # the level cap stops a walk that a broken node table would send round a cycle.
+        depth, frontier, level = 0, ([0] if 0 in by_id else []), 0
+        while frontier and level <= 64:
             nxt = []
             for i in frontier:
-                if i in seen or i not in left:
-                    continue
-                seen.add(i)
-                if leaf[i]:
-                    depth = max(depth, level)
-                else:
-                    nxt.extend([left[i], right[i]])
+                for _, l, r, _, _ in by_id.get(i, []):
+                    if l < 0:
+                        depth = max(depth, level)
+                    else:
+                        nxt.extend([l, r])
             frontier, level = nxt, level + 1
-        used = [feature[i] for i in set(ids) if not leaf[i]]
+        used = [f for _, l, _, f, _ in rows if l >= 0]
         return pd.DataFrame(
             {
                 "treeID": [tree_id],
-                "num_nodes": [len(ids)],
-                "num_leaves": [sum(1 for i in ids if leaf[i])],
+                "num_nodes": [len(rows)],
+                "num_leaves": [sum(1 for row in rows if row[1] < 0)],
                 "depth": [depth],
                 "max_feature": [max(used) if used else None],
                 "well_formed": [bool(ok)],
