@@ -64,8 +64,14 @@ def decode_records(messages: DataFrame, value: str = "value", keep: tuple[str, .
 
 
 def distinct_positions(df: DataFrame) -> DataFrame:
-    """One row per topic position; copies the landing wrote twice are identical."""
-    return df.dropDuplicates(POSITION)
+    """One row per topic position.
+
+    The landing writes a position twice only as an identical copy, so a
+    plain ``distinct`` removes copies.  It plans as a hash aggregation
+    keyed by the whole row, with map-side combine; deduplicating by key
+    with ``first()`` would need a sort-based aggregation instead.
+    """
+    return df.distinct()
 
 
 def decode_messages(messages: DataFrame) -> DataFrame:

@@ -27,23 +27,13 @@ def _block(offset: Column, block_size: int) -> Column:
     return F.floor(offset / F.lit(block_size)).cast("long")
 
 
-def decode_status(messages: DataFrame) -> DataFrame:
-    """Per landed row: whether the payload is a JSON object, and the typed and raw fields.
+def _typed(messages: DataFrame) -> DataFrame:
+    return messages.withColumn("t", F.from_json(R.payload_text("value"), S.WIRE_SCHEMA))
 
-    The payload is parsed twice: once into the typed record and once into
-    a map of raw field texts, which tells a missing key from a JSON null
-    and a present value that failed its type.
-    """
-    text = R.payload_text("value")
-    typed = messages.select(
-        "partition",
-        "offset",
-        "timestamp",
-        "value",
-        F.from_json(text, S.WIRE_SCHEMA).alias("t"),
-        F.from_json(text, _TEXT_SCHEMA).alias("raw"),
-    )
-    return typed
+
+def _raw_fields(value: str = "value") -> Column:
+    """The payload as a map of raw field texts; null when it is not one JSON object."""
+    return F.from_json(R.payload_text(value), _TEXT_SCHEMA)
 
 
 def _incomplete(typed: Column) -> Column:
@@ -63,12 +53,16 @@ def decode_quality(messages: DataFrame) -> DataFrame:
     Flags are computed on every landed row (copies are identical), then
     counted per position and per partition: two partial aggregations.
     """
-    status = decode_status(messages.select("partition", "offset", "timestamp", "value"))
-    flagged = status.select(
+    typed = _typed(messages.select("partition", "offset", "value"))
+    incomplete = F.coalesce(_incomplete(F.col("t")), F.lit(True))
+    # Only a payload whose typed record is incomplete can fail to be an object,
+    # so the second parse runs on those rows alone.
+    not_object = F.when(incomplete, _raw_fields().isNull()).otherwise(F.lit(False))
+    flagged = typed.select(
         "partition",
         "offset",
-        F.col("raw").isNull().alias("not_object"),
-        (F.col("raw").isNotNull() & F.coalesce(_incomplete(F.col("t")), F.lit(True))).alias("incomplete"),
+        not_object.alias("not_object"),
+        (incomplete & ~not_object).alias("incomplete"),
     )
     per_position = flagged.groupBy("partition", "offset").agg(
         F.count(F.lit(1)).alias("copies"), F.max("not_object").alias("not_object"), F.max("incomplete").alias("incomplete")
@@ -114,7 +108,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
     incomplete; plan fields never cause a drop because the scorer encodes a
     missing plan as 0.
     """
-    status = decode_status(messages.select("partition", "offset", "timestamp", "value"))
+    typed = _typed(messages.select("partition", "offset", "value"))
     t, raw = F.col("t"), F.col("raw")
     missing, bad, null = {}, {}, {}
     drops = []
@@ -131,6 +125,8 @@ def quarantine(messages: DataFrame) -> DataFrame:
     dropped = drops[0]
     for d in drops[1:]:
         dropped = dropped | d
+    # The raw-text parse runs only on the rows the scorer drops.
+    status = typed.where(t.isNull() | dropped).withColumn("raw", _raw_fields())
     reason = (
         F.when(raw.isNull(), F.lit("not_json"))
         .when(_any_of(missing), F.lit("missing_field"))
@@ -143,7 +139,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
         .when(_any_of(bad), _first_field(bad))
         .when(_any_of(null), _first_field(null))
     )
-    rejected = status.where(raw.isNull() | dropped).select(
+    rejected = status.select(
         "partition", "offset", reason.alias("reason"), field.alias("field"), R.payload_text("value").alias("value")
     )
     return R.distinct_positions(rejected)
@@ -241,24 +237,15 @@ def partition_progress(messages: DataFrame) -> DataFrame:
 def topic_state_values(messages: DataFrame) -> DataFrame:
     """Decoded ``State`` of each distinct position whose payload is an object with a string State.
 
-    The raw-text map tells whether the key is present and not null; a
-    number or boolean token is recognised by a typed parse of the same key,
-    and a nested object or array by its text.  A bare ``NaN`` token shows
-    in the raw map quoted, so only a real string ``"NaN"`` counts as text.
+    ``State`` is parsed as a variant, which keeps the JSON type of the
+    token, so a number, boolean, null or nested value is told apart from a
+    string in the same single parse.
     """
-    text = R.payload_text("value")
-    parsed = messages.select(
-        "partition",
-        "offset",
-        F.element_at(F.from_json(text, _TEXT_SCHEMA), F.lit("State")).alias("raw_state"),
-        F.from_json(text, "`State` DOUBLE").getField("State").alias("as_number"),
-        F.from_json(text, "`State` BOOLEAN").getField("State").alias("as_bool"),
+    state = F.from_json(R.payload_text("value"), "`State` VARIANT").getField("State")
+    parsed = messages.select("partition", "offset", state.alias("v"))
+    strings = parsed.where(F.schema_of_variant("v") == "STRING").select(
+        "partition", "offset", F.col("v").cast("string").alias("state")
     )
-    special = F.col("raw_state").isin("NaN", "Infinity", "-Infinity", "+Infinity", "INF", "+INF", "-INF")
-    is_number = F.col("as_number").isNotNull() & ~special
-    is_container = F.col("raw_state").startswith("{") | F.col("raw_state").startswith("[")
-    is_string = F.col("raw_state").isNotNull() & ~is_number & F.col("as_bool").isNull() & ~is_container
-    strings = parsed.where(is_string).select("partition", "offset", F.col("raw_state").alias("state"))
     return R.distinct_positions(strings)
 
 
