@@ -101,3 +101,8 @@ def assert_same_rows(df, con, sql: str, rel: float = 1e-9, abs_tol: float = 1e-9
     d_sorted = sorted(d_rows, key=_sort_key)
     for a, b in zip(s_sorted, d_sorted):
         assert _close(a, b, rel, abs_tol), f"row differs:\n spark {a}\n sql   {b}"
+
+
+def sorted_rows(df) -> list[tuple]:
+    """All rows of a DataFrame in a canonical, null-safe order."""
+    return sorted((tuple(canon(v) for v in r) for r in df.collect()), key=_sort_key)

@@ -51,9 +51,7 @@ def test_stream_equals_batch_and_survives_restart(spark, growing_topic, sf001):
     assert both.count() > n_first
     assert _keys(both) == _keys(expected)
     cols = [c for c in scorer.SCORED_COLUMNS]
-    support_rows = sorted(tuple(support.canon(v) for v in r) for r in both.select(*cols).collect())
-    batch_rows = sorted(tuple(support.canon(v) for v in r) for r in expected.select(*cols).collect())
-    assert support_rows == batch_rows
+    assert support.sorted_rows(both.select(*cols)) == support.sorted_rows(expected.select(*cols))
 
 
 def test_batch_delivered_twice_is_stored_once(spark, sf001):
@@ -77,8 +75,8 @@ def test_streaming_aggregates_equal_batch_results(spark, sf001):
         F.count_if(F.col("churn_prediction") == "True").alias("churners"),
         F.avg(F.get("probability", 1)).alias("mean_p1"),
     )
-    a = sorted(tuple(support.canon(v) for v in r) for r in counts.collect())
-    b = sorted(tuple(support.canon(v) for v in r) for r in expected.collect())
+    a = support.sorted_rows(counts)
+    b = support.sorted_rows(expected)
     assert [x[:3] for x in a] == [x[:3] for x in b]
     for x, y in zip(a, b):
         assert abs(x[3] - y[3]) < 1e-9
