@@ -52,9 +52,9 @@ def version_path(path: str, number: int) -> str:
     return f"{path.rstrip('/')}/{_PREFIX}{number:08d}"
 
 
-def latest(spark: SparkSession, path: str) -> Version | None:
-    """The newest complete version, or None for a table never written."""
-    versions = _complete_versions(spark, path)
+def latest(spark: SparkSession, path: str, before: int | None = None) -> Version | None:
+    """The newest complete version (below ``before`` if given), or None for a table never written."""
+    versions = [v for v in _complete_versions(spark, path) if before is None or v < before]
     if not versions:
         return None
     n = versions[-1]

@@ -116,8 +116,8 @@ def rolling_day_churn_share(scored: DataFrame) -> DataFrame:
     )
 
 
-def state_message_counts(messages: DataFrame) -> DataFrame:
-    """Messages per decoded ``State`` text (null included) over distinct positions."""
+def distinct_message_states(messages: DataFrame) -> DataFrame:
+    """Decoded ``State`` text (null included) of each distinct topic position."""
     distinct = scorer.deduplicate_positions(messages.select("partition", "offset", "timestamp", "value"))
     state = F.from_json(R.payload_text("value"), "`State` STRING").getField("State")
-    return distinct.select(state.alias("state")).groupBy("state").agg(F.count(F.lit(1)).alias("messages"))
+    return distinct.select(state.alias("state"))

@@ -143,3 +143,27 @@ def test_micro_batch_preview_rows(spark, sf001):
     preview = SJ.micro_batch_preview(spark, sf001)
     per_batch = preview.groupBy("batch_id").count().collect()
     assert per_batch and all(r["count"] <= 20 for r in per_batch)
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+def test_misra_gries_bounds_over_many_batches(spark, data):
+    from attrition.streaming import aggregates as AG
+    from attrition.streaming import heavy_hitters as HH
+
+    base = support.dataset(data)
+    states = AG.distinct_message_states(tables.messages(spark, base)).withColumn(
+        "b", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(5))
+    ).persist()
+    k = 15
+    summary = None
+    for b in range(5):
+        summary = HH.merge_batch(summary, states.where(F.col("b") == b).select("state"), "state", k)
+        summary = spark.createDataFrame(summary.collect(), summary.schema)
+    est = {r["state"]: r["count"] for r in summary.collect()}
+    truth = {r["state"]: r["count"] for r in states.groupBy("state").count().collect()}
+    n = sum(truth.values())
+    assert len(est) <= k
+    for state, true_count in truth.items():
+        got = est.get(state, 0)
+        assert true_count - n / (k + 1) <= got <= true_count
+    states.unpersist()
