@@ -27,23 +27,30 @@ def _block(offset: Column, block_size: int) -> Column:
     return F.floor(offset / F.lit(block_size)).cast("long")
 
 
-def _typed(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("t", F.from_json(R.payload_text("value"), S.WIRE_SCHEMA))
-
-
 def _raw_fields(value: str = "value") -> Column:
     """The payload as a map of raw field texts; null when it is not one JSON object."""
     return F.from_json(R.payload_text(value), _TEXT_SCHEMA)
 
 
-def _incomplete(typed: Column) -> Column:
-    parts = []
-    for w, c, t in S.WIRE_FIELDS:
-        f = typed.getField(w)
-        parts.append(f.isNull() | (F.isnan(f) if isinstance(t, T.FloatType) else F.lit(False)))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out | p
+def _with_raw_fields(df: DataFrame) -> DataFrame:
+    """Adds ``raw``, the raw-text map, parsed once through a generator.
+
+    A plain projection would let Catalyst copy the parse into every
+    expression (and filter) that reads the map.
+    """
+    keep = [c for c in df.columns]
+    return df.select(*keep, F.inline(F.array(F.struct(_raw_fields().alias("raw")))))
+
+
+def _is_missing(c: str) -> Column:
+    v = F.col(c)
+    return v.isNull() | (F.isnan(v) if c in S.FLOAT_COLUMNS else F.lit(False))
+
+
+def _any(conds: list[Column]) -> Column:
+    out = conds[0]
+    for c in conds[1:]:
+        out = out | c
     return out
 
 
@@ -52,17 +59,26 @@ def decode_quality(messages: DataFrame) -> DataFrame:
 
     Flags are computed on every landed row (copies are identical), then
     counted per position and per partition: two partial aggregations.
+    Only a payload whose typed record is incomplete can fail to be an
+    object, so the raw-text parse runs on those rows alone.
     """
-    typed = _typed(messages.select("partition", "offset", "value"))
-    incomplete = F.coalesce(_incomplete(F.col("t")), F.lit(True))
-    # Only a payload whose typed record is incomplete can fail to be an object,
-    # so the second parse runs on those rows alone.
-    not_object = F.when(incomplete, _raw_fields().isNull()).otherwise(F.lit(False))
-    flagged = typed.select(
+    typed = R.decode_records(messages.select("partition", "offset", "value"), keep=("partition", "offset", "value"))
+    incomplete = typed.select(
+        "partition", "offset", "value", _any([_is_missing(c) for c in S.RECORD_COLUMNS]).alias("incomplete")
+    )
+    # The raw-text parse gets a null input (and does no work) for complete records.
+    text = F.when(F.col("incomplete"), R.payload_text("value"))
+    parsed = incomplete.select(
         "partition",
         "offset",
-        not_object.alias("not_object"),
-        (incomplete & ~not_object).alias("incomplete"),
+        "incomplete",
+        F.inline(F.array(F.struct(F.from_json(text, _TEXT_SCHEMA).alias("raw")))),
+    )
+    flagged = parsed.select(
+        "partition",
+        "offset",
+        (F.col("incomplete") & F.col("raw").isNull()).alias("not_object"),
+        (F.col("incomplete") & F.col("raw").isNotNull()).alias("incomplete"),
     )
     per_position = flagged.groupBy("partition", "offset").agg(
         F.count(F.lit(1)).alias("copies"), F.max("not_object").alias("not_object"), F.max("incomplete").alias("incomplete")
@@ -96,7 +112,7 @@ def _first_field(cond_for: dict[str, Column]) -> Column:
 
 
 def _any_of(conds: dict[str, Column]) -> Column:
-    return F.greatest(*[F.coalesce(v, F.lit(False)) for v in conds.values()])
+    return _any([F.coalesce(v, F.lit(False)) for v in conds.values()])
 
 
 def quarantine(messages: DataFrame) -> DataFrame:
@@ -106,27 +122,21 @@ def quarantine(messages: DataFrame) -> DataFrame:
     ``bad_type`` (present, not null, wrong type), ``null_field`` (JSON null
     or NaN).  A message is dropped exactly when its cleaned record is
     incomplete; plan fields never cause a drop because the scorer encodes a
-    missing plan as 0.
+    missing plan as 0.  The raw-text parse runs only on dropped rows.
     """
-    typed = _typed(messages.select("partition", "offset", "value"))
-    t, raw = F.col("t"), F.col("raw")
+    typed = R.decode_records(messages.select("partition", "offset", "value"), keep=("partition", "offset", "value"))
+    dropped = _any([_is_missing(c) for c in S.RECORD_COLUMNS if c not in S.PLAN_COLUMNS])
+    status = _with_raw_fields(typed.where(dropped))
+    raw = F.col("raw")
     missing, bad, null = {}, {}, {}
-    drops = []
     for w, c, typ in S.WIRE_FIELDS:
-        f = t.getField(w)
+        f = F.col(c)
         present = F.map_contains_key(raw, w)
         raw_v = F.element_at(raw, F.lit(w))
+        nan = F.isnan(f) if isinstance(typ, T.FloatType) else F.lit(False)
         missing[w] = ~present
         bad[w] = present & raw_v.isNotNull() & f.isNull()
-        nan = F.isnan(f) if isinstance(typ, T.FloatType) else F.lit(False)
         null[w] = present & (raw_v.isNull() | F.coalesce(nan, F.lit(False)))
-        if c not in S.PLAN_COLUMNS:
-            drops.append(f.isNull() | F.coalesce(nan, F.lit(False)))
-    dropped = drops[0]
-    for d in drops[1:]:
-        dropped = dropped | d
-    # The raw-text parse runs only on the rows the scorer drops.
-    status = typed.where(t.isNull() | dropped).withColumn("raw", _raw_fields())
     reason = (
         F.when(raw.isNull(), F.lit("not_json"))
         .when(_any_of(missing), F.lit("missing_field"))

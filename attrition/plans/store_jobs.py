@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,20 +151,21 @@ DASHBOARD = {
 def dashboard_reports(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """One dashboard refresh: every report written under ``output``, and an index of them.
 
-    Reports over the prediction store read one persisted copy of its
-    needed columns, so the refresh scans the store once for them.  The two
-    reports over every collection (totals and the churner list) read the
-    collections themselves.  Returns one row per written report: its
-    name, rows and location.
+    The seven chart reports read one persisted copy of the few store
+    columns they need (memory and disk), so the refresh scans the store
+    once for them.  The totals and the churner list read every collection
+    themselves.  Returns one row per written report: its name, rows and
+    location.
     """
     target = output or workspace.fresh_dir(spark, "dashboard")
     colls = collections(spark, base_dir)
-    store = colls["predictions"].persist()
+    chart_columns = ["doc_id", "state", "churn_prediction", "probability", "total_day_minutes"]
+    store = colls["predictions"].select(*chart_columns).persist(StorageLevel.MEMORY_AND_DISK)
     written = []
     try:
         reports = {name: fn(store) for name, fn in DASHBOARD.items()}
-        reports["count_documents"] = RP.prediction_totals({**colls, "predictions": store})
-        reports["churn_predictions_true"] = RP.predicted_churners({**colls, "predictions": store})
+        reports["count_documents"] = RP.prediction_totals(colls)
+        reports["churn_predictions_true"] = RP.predicted_churners(colls)
         for name, df in reports.items():
             path = f"{target}/{name}"
             df.write.mode("overwrite").parquet(path)
