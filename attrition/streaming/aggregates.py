@@ -54,9 +54,9 @@ def read_snapshot(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return v.table
 
 
-def hourly_volume(messages: DataFrame) -> DataFrame:
+def hourly_volume(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Messages, complete records and payload bytes per tumbling UTC hour of broker time."""
-    distinct = scorer.deduplicate_positions(messages.select("partition", "offset", "timestamp", "value"))
+    distinct = scorer.deduplicate_positions(messages.select("partition", "offset", "timestamp", "value"), horizon)
     decoded = R.decode_records(distinct, keep=("timestamp", "value"))
     flagged = decoded.select(
         "timestamp",
@@ -70,8 +70,8 @@ def hourly_volume(messages: DataFrame) -> DataFrame:
     )
 
 
-def scored_stream(messages: DataFrame, ensemble: E.Ensemble) -> DataFrame:
-    return scorer.score_messages(messages, ensemble)
+def scored_stream(messages: DataFrame, ensemble: E.Ensemble, horizon: str | None = None) -> DataFrame:
+    return scorer.score_messages(messages, ensemble, horizon=horizon)
 
 
 def state_risk_counts(scored: DataFrame) -> DataFrame:
@@ -82,13 +82,13 @@ def state_risk_counts(scored: DataFrame) -> DataFrame:
     )
 
 
-def prediction_totals(messages: DataFrame, ensemble: E.Ensemble) -> DataFrame:
+def prediction_totals(messages: DataFrame, ensemble: E.Ensemble, horizon: str | None = None) -> DataFrame:
     """Messages read, dropped as incomplete, and scored per class, as one running row.
 
     Each distinct position is decoded once; the scorer's class is a column
     that stays null for dropped messages, so one aggregation counts all.
     """
-    distinct = scorer.deduplicate_positions(messages.select("partition", "offset", "timestamp", "value"))
+    distinct = scorer.deduplicate_positions(messages.select("partition", "offset", "timestamp", "value"), horizon)
     decoded = R.decode_records(distinct)
     cleaned = R.encode_plans(decoded)
     complete = R.complete_condition(S.RECORD_COLUMNS)
@@ -116,8 +116,8 @@ def rolling_day_churn_share(scored: DataFrame) -> DataFrame:
     )
 
 
-def distinct_message_states(messages: DataFrame) -> DataFrame:
+def distinct_message_states(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Decoded ``State`` text (null included) of each distinct topic position."""
-    distinct = scorer.deduplicate_positions(messages.select("partition", "offset", "timestamp", "value"))
+    distinct = scorer.deduplicate_positions(messages.select("partition", "offset", "timestamp", "value"), horizon)
     state = F.from_json(R.payload_text("value"), "`State` STRING").getField("State")
     return distinct.select(state.alias("state"))

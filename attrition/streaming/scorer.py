@@ -94,9 +94,10 @@ def start_scorer(
     preview: Callable[[DataFrame, int], None] | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    horizon: str | None = None,
 ) -> StreamingQuery:
     """Start the scorer on a streaming topic DataFrame; the caller waits or stops it."""
-    scored = score_messages(messages, ensemble)
+    scored = score_messages(messages, ensemble, horizon=horizon)
     writer = (
         scored.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)

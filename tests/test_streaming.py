@@ -167,3 +167,10 @@ def test_misra_gries_bounds_over_many_batches(spark, data):
         got = est.get(state, 0)
         assert true_count - n / (k + 1) <= got <= true_count
     states.unpersist()
+
+
+def test_bounded_deduplication_horizon_gives_same_result_when_copies_land_within_it(spark, sf001):
+    bounded = SJ.score_message_stream(spark, sf001, horizon="100000 hours")
+    expected = T.backfill_score_messages(spark, sf001)
+    cols = list(scorer.SCORED_COLUMNS)
+    assert support.sorted_rows(bounded.select(*cols)) == support.sorted_rows(expected.select(*cols))
