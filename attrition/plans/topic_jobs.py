@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,13 +67,22 @@ def partition_lag_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backfill_score_messages(
-    spark: SparkSession, base_dir: str, store: ST.Store | None = None, name: str = "predictions"
+    spark: SparkSession,
+    base_dir: str,
+    store: ST.Store | None = None,
+    name: str = "predictions",
+    stream_id: str | None = None,
 ) -> DataFrame:
-    """Score the whole topic in one batch run and write it as a new prediction collection."""
+    """Score the whole topic in one batch run and write it as a new prediction collection.
+
+    The collection holds store documents (id, run, batch 0, write time,
+    the 19 inputs, class, probability) with their topic position.
+    """
     ensemble = load_ensemble(spark, base_dir)
-    scored = scorer.score_messages(tables.messages(spark, base_dir), ensemble).select(*scorer.SCORED_COLUMNS)
+    scored = scorer.score_messages(tables.messages(spark, base_dir), ensemble)
+    run = stream_id or f"backfill-{uuid.uuid4().hex[:8]}"
     target = store or ST.Store(workspace.fresh_dir(spark, "store-backfill"))
-    ST.store_write(scored, target, name)
+    ST.store_write(ST.as_documents(scored, run, 0), target, name)
     return ST.store_scan(spark, target, name).select(*scorer.SCORED_COLUMNS)
 
 

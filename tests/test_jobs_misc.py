@@ -199,3 +199,12 @@ def test_lenient_scoring_keeps_unlabelled_rows(spark, sf001):
         raw = ref.decode(messages[(r["partition"], r["offset"])]["value"])
         plan = raw["international_plan"]
         assert r["international_plan"] == (1 if plan is not None and plan.strip().lower() == "yes" else 0)
+
+
+def test_trained_model_generalises_to_held_out_subscribers(spark, sf001):
+    clean = XJ.clean_subscriber_extract(spark, sf001)
+    held = F.pmod(F.xxhash64("subscriber_id"), F.lit(5)) == 0
+    model = TR.gbt_train(clean.where(~held))
+    scored = TR.gbt_score(TR.training_rows(clean.where(held)), model).collect()
+    auc = rank_auc([r["p1"] for r in scored], [1 if r["churn"] == "true" else 0 for r in scored])
+    assert auc >= 0.75

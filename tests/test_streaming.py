@@ -1,5 +1,6 @@
 """Streaming jobs: the stream equals the batch result, restarts neither lose nor repeat, redelivery is stored once."""
 
+import bisect
 import datetime
 import tempfile
 
@@ -104,8 +105,13 @@ def test_hourly_and_rolling_windows(spark, sf001):
 
     rolling = {r["window_end"]: r for r in SJ.rolling_day_churn_share(spark, sf001).collect()}
     assert len(rolling) >= len(exp)
+    hours = sorted(exp)
+    day = datetime.timedelta(hours=24)
     for end, r in rolling.items():
-        inside = [h for h in exp if end - datetime.timedelta(hours=24) <= h < end]
+        lo = bisect.bisect_left(hours, end - day)
+        hi = bisect.bisect_left(hours, end)
+        inside = hours[lo:hi]
+        assert inside, end
         assert r["scored"] == sum(exp[h]["scored"] for h in inside)
         assert r["churners"] == sum(exp[h]["churners"] for h in inside)
 
