@@ -122,6 +122,33 @@ def calibration_by_decile(scored: DataFrame) -> DataFrame:
     )
 
 
+def cumulative_gains(scored: DataFrame, bands: int = 10) -> DataFrame:
+    """Cumulative gains by probability band, highest band first.
+
+    For each band b, the share of all labelled rows and of all churners
+    found in bands b and above, and their ratio (lift): how much better
+    than random a call list cut at that band is.  Rows are counted per
+    band in one aggregation; the running sums run over the band table
+    (``bands`` rows).
+    """
+    labelled = with_true_class(scored)
+    per_band = labelled.groupBy(probability_band(F.col("p1"), bands).alias("band")).agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if(F.col("actual") == 1).alias("churners")
+    )
+    down = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, 0)
+    everything = Window.partitionBy()
+    row_share = F.sum("rows").over(down) / F.sum("rows").over(everything)
+    churner_share = F.sum("churners").over(down) / F.sum("churners").over(everything)
+    return per_band.select(
+        "band",
+        "rows",
+        "churners",
+        row_share.alias("cumulative_share_of_rows"),
+        churner_share.alias("cumulative_share_of_churners"),
+        (churner_share / row_share).alias("lift"),
+    )
+
+
 def _risk_columns() -> list[Column]:
     actual = X.label_class("label")
     return [

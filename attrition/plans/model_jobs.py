@@ -58,6 +58,11 @@ def score_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
     return EV.score_drift_by_month(scored_extract(spark, base_dir))
 
 
+def cumulative_gains_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of churners caught by calling subscribers from the highest probability band down."""
+    return EV.cumulative_gains(scored_extract(spark, base_dir))
+
+
 def top_risk_subscribers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     return EV.top_risk_subscribers_by_state(scored_extract(spark, base_dir))
 

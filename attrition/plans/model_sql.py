@@ -238,3 +238,19 @@ SELECT t.treeID, t.weights AS weight, coalesce(c.num_nodes, 0) AS num_nodes, coa
        coalesce(c.nodes_ok AND NOT EXISTS (SELECT 1 FROM dangling x WHERE x.tree = t.treeID), false) AS well_formed
 FROM model_trees t LEFT JOIN checks c ON c.tree = t.treeID LEFT JOIN depths d ON d.tree = t.treeID
 """
+
+CUMULATIVE_GAINS_BY_BAND_SQL = (
+    _LABELLED
+    + f"""
+, b AS (
+  SELECT CAST({_BAND} AS INTEGER) AS band, count(*) AS rows, count(*) FILTER (WHERE actual = 1) AS churners
+  FROM labelled GROUP BY 1
+)
+SELECT band, rows, churners,
+       sum(rows) OVER (ORDER BY band DESC) / sum(rows) OVER () AS cumulative_share_of_rows,
+       sum(churners) OVER (ORDER BY band DESC) / sum(churners) OVER () AS cumulative_share_of_churners,
+       (sum(churners) OVER (ORDER BY band DESC) / sum(churners) OVER ())
+         / (sum(rows) OVER (ORDER BY band DESC) / sum(rows) OVER ()) AS lift
+FROM b
+"""
+)

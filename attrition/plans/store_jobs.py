@@ -6,6 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.operators import extract as XT
 from attrition.operators import reports as RP
 from attrition.operators import reservations as RS
 from attrition.operators import snapshot_merge as SM
@@ -129,6 +130,32 @@ def incremental_state_summary(
     return SM.read_state_summary(spark, path)
 
 
+def state_prediction_bias(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state: the store's predicted churn share beside the extract's observed churn rate.
+
+    Both sides are reduced to one row per state before a full outer join
+    on the state text (null states match each other), so the join moves
+    two small per-state tables, never documents or extract rows.
+    """
+    store = _store(spark, base_dir).where(F.col("churn_prediction").isin("True", "False"))
+    predicted = store.groupBy("state").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.avg(F.when(F.col("churn_prediction") == "True", 1.0).otherwise(0.0)).alias("predicted_share"),
+    )
+    observed = XT.with_label(tables.extract(spark, base_dir)).groupBy("state").agg(
+        F.count(F.lit(1)).alias("extract_rows"), F.avg(F.col("label").cast("double")).alias("observed_rate")
+    )
+    joined = predicted.join(observed, predicted["state"].eqNullSafe(observed["state"]), "full_outer")
+    return joined.select(
+        F.coalesce(predicted["state"], observed["state"]).alias("state"),
+        F.coalesce("documents", F.lit(0)).cast("long").alias("documents"),
+        "predicted_share",
+        F.coalesce("extract_rows", F.lit(0)).cast("long").alias("extract_rows"),
+        "observed_rate",
+        (F.col("predicted_share") - F.col("observed_rate")).alias("gap"),
+    )
+
+
 def reservation_counts_by_state_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     return RS.counts_by_state_channel(tables.reservations(spark, base_dir))
 

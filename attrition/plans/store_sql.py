@@ -180,3 +180,20 @@ SELECT CAST(date_trunc('month', timezone('UTC', reserved_at)) AS DATE) AS month,
        count(*) AS reservations, count(DISTINCT subscriber_id) AS subscribers, count(note) AS with_note
 FROM reservation_store GROUP BY ALL
 """
+
+STATE_PREDICTION_BIAS_SQL = r"""
+WITH p AS (
+  SELECT state, count(*) AS documents,
+         avg(CASE WHEN churn_prediction = 'True' THEN 1.0 ELSE 0.0 END) AS predicted_share
+  FROM prediction_store WHERE churn_prediction IN ('True', 'False') GROUP BY state
+), o AS (
+  SELECT state, count(*) AS extract_rows,
+         avg(CASE WHEN lbl = 'true' THEN 1.0 ELSE 0.0 END) AS observed_rate
+  FROM (SELECT state, lower(regexp_replace(churn, '[^A-Za-z0-9_\s]', '', 'g')) AS lbl FROM subscriber_usage)
+  WHERE lbl IN ('true', 'false') GROUP BY state
+)
+SELECT coalesce(p.state, o.state) AS state, coalesce(p.documents, 0) AS documents, p.predicted_share,
+       coalesce(o.extract_rows, 0) AS extract_rows, o.observed_rate,
+       p.predicted_share - o.observed_rate AS gap
+FROM p FULL OUTER JOIN o ON p.state IS NOT DISTINCT FROM o.state
+"""

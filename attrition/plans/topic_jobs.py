@@ -23,12 +23,12 @@ def load_ensemble(spark: SparkSession, base_dir: str) -> E.Ensemble:
 
 def decode_messages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Typed 20-field record of each distinct topic position, bad fields null."""
-    return R.decode_messages(tables.messages(spark, base_dir))
+    return R.decode_messages(tables.messages_to_parse(spark, base_dir))
 
 
 def clean_message_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Decoded records cleaned as the scorer cleans them, incomplete ones dropped."""
-    cleaned = R.clean_messages(tables.messages(spark, base_dir))
+    cleaned = R.clean_messages(tables.messages_to_parse(spark, base_dir))
     return cleaned.select("partition", "offset", *S.RECORD_COLUMNS)
 
 
@@ -44,13 +44,13 @@ def payload_retries(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def message_decode_quality(spark: SparkSession, base_dir: str) -> DataFrame:
-    return H.decode_quality(tables.messages(spark, base_dir))
+    return H.decode_quality(tables.messages_to_parse(spark, base_dir))
 
 
 def quarantine_bad_messages(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
     """Messages the scorer drops, with the first reason, written to a quarantine table."""
     target = output or workspace.fresh_dir(spark, "topic-quarantine")
-    H.quarantine(tables.messages(spark, base_dir)).write.mode("overwrite").parquet(target)
+    H.quarantine(tables.messages_to_parse(spark, base_dir)).write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -79,7 +79,7 @@ def backfill_score_messages(
     the 19 inputs, class, probability) with their topic position.
     """
     ensemble = load_ensemble(spark, base_dir)
-    scored = scorer.score_messages(tables.messages(spark, base_dir), ensemble)
+    scored = scorer.score_messages(tables.messages_to_parse(spark, base_dir), ensemble)
     run = stream_id or f"backfill-{uuid.uuid4().hex[:8]}"
     target = store or ST.Store(workspace.fresh_dir(spark, "store-backfill"))
     ST.store_write(ST.as_documents(scored, run, 0), target, name)
@@ -89,7 +89,7 @@ def backfill_score_messages(
 def score_messages_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score with plans matched ignoring case and blanks, and without needing a label."""
     ensemble = load_ensemble(spark, base_dir)
-    scored = scorer.score_messages(tables.messages(spark, base_dir), ensemble, ignore_case=True, require_label=False)
+    scored = scorer.score_messages(tables.messages_to_parse(spark, base_dir), ensemble, ignore_case=True, require_label=False)
     return scored.select("partition", "offset", "state", *S.PLAN_COLUMNS, "churn_prediction", "probability")
 
 
@@ -99,7 +99,7 @@ def state_code_anomalies(spark: SparkSession, base_dir: str, width: int = 40) ->
         tables.extract(spark, base_dir).select(F.lit("subscriber_usage").alias("source"), "state"),
         tables.predictions(spark, base_dir).select(F.lit("prediction_store").alias("source"), "state"),
         tables.reservations(spark, base_dir).select(F.lit("reservation_store").alias("source"), "state"),
-        H.topic_state_values(tables.messages(spark, base_dir)).select(F.lit("usage_messages").alias("source"), "state"),
+        H.topic_state_values(tables.messages_to_parse(spark, base_dir)).select(F.lit("usage_messages").alias("source"), "state"),
     ]
     union = sources[0]
     for s in sources[1:]:

@@ -49,8 +49,12 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed topic, spread over the cores when the scan is narrow (parsing is per row)."""
-    return spread(read_table(spark, base_dir, "usage_messages"))
+    return read_table(spark, base_dir, "usage_messages")
+
+
+def messages_to_parse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The landed topic for jobs that parse every payload: spread when the scan is narrow."""
+    return spread(messages(spark, base_dir))
 
 
 def extract(spark: SparkSession, base_dir: str) -> DataFrame:

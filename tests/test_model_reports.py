@@ -22,6 +22,7 @@ SCORING = [
     (M.reservations_of_at_risk_subscribers, MQ.RESERVATIONS_OF_AT_RISK_SUBSCRIBERS_SQL),
     (M.at_risk_without_reservation, MQ.AT_RISK_WITHOUT_RESERVATION_SQL),
     (J.rescore_store_agreement, MQ.RESCORE_STORE_AGREEMENT_SQL),
+    (M.cumulative_gains_by_band, MQ.CUMULATIVE_GAINS_BY_BAND_SQL),
 ]
 
 CASES = [

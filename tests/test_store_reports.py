@@ -27,6 +27,7 @@ CASES = [
     (J.store_consistency_check, Q.STORE_CONSISTENCY_CHECK_SQL),
     (J.reservation_counts_by_state_channel, Q.RESERVATION_COUNTS_BY_STATE_CHANNEL_SQL),
     (J.reservations_by_month_status, Q.RESERVATIONS_BY_MONTH_STATUS_SQL),
+    (J.state_prediction_bias, Q.STATE_PREDICTION_BIAS_SQL),
 ]
 
 
