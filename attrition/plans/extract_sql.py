@@ -1,4 +1,4 @@
-"""Reference SQL of the extract reports, for DuckDB over the landed tables as views."""
+"""SQL stating the expected result of the extract reports, for DuckDB over the landed tables as views."""
 
 from attrition import schema as S
 

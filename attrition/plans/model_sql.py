@@ -1,4 +1,4 @@
-"""Reference SQL of the jobs that use the stored ensemble, for DuckDB over the landed tables.
+"""SQL stating the expected result of the jobs that use the stored ensemble, for DuckDB over the landed tables.
 
 Scoring is stated as a recursive walk: every row starts at node 0 of
 every tree and steps to the left child when its slot value is <= the

@@ -1,4 +1,4 @@
-"""Reference SQL of the store reports, for DuckDB over the landed tables as views.
+"""SQL stating the expected result of the store reports, for DuckDB over the landed tables as views.
 
 Each statement states independently what its job in ``store_jobs``
 returns; the tests run both and compare.

@@ -1,4 +1,4 @@
-"""Reference SQL of the topic-health jobs, for DuckDB over the landed tables as views."""
+"""SQL stating the expected result of the topic-health jobs, for DuckDB over the landed tables as views."""
 
 DEDUPE_TOPIC_MESSAGES_SQL = """
 SELECT * FROM usage_messages QUALIFY row_number() OVER (PARTITION BY "partition", "offset") = 1

@@ -1,4 +1,4 @@
-"""A plain-Python statement of the message decoding rules, used as a test reference.
+"""A plain-Python, message-at-a-time statement of the decoding rules, for tests.
 
 It reads every landed row with pyarrow and applies the rules one message
 at a time, which is only sensible for test-sized tables.

@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with reference SQL run by DuckDB."""
+"""Helpers for comparing Spark results with expected-result SQL run by DuckDB."""
 
 from __future__ import annotations
 

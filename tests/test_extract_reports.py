@@ -1,4 +1,4 @@
-"""Extract reports against their reference SQL, on regular and odd data."""
+"""Extract reports against their expected-result SQL, on regular and odd data."""
 
 import pytest
 
@@ -24,6 +24,6 @@ CASES = [
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, data):
+def test_matches_expected_sql(spark, job, sql, data):
     base = support.dataset(data)
     support.assert_same_rows(job(spark, base), support.duck(base), sql)

@@ -20,7 +20,7 @@ from attrition.plans import store_jobs as SJ
 from attrition.plans import stream_jobs as STJ
 from attrition.plans import topic_jobs as TJ
 from attrition.sources import tables
-from tests import reference_decoder as ref
+from tests import brute_force_decoder as ref
 from tests import support
 
 

@@ -1,4 +1,4 @@
-"""Jobs that use the stored ensemble and the topic-health jobs against their reference SQL."""
+"""Jobs that use the stored ensemble and the topic-health jobs against their expected-result SQL."""
 
 import pytest
 
@@ -38,14 +38,14 @@ CASES = [
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, data):
+def test_matches_expected_sql(spark, job, sql, data):
     base = support.dataset(data)
     support.assert_same_rows(job(spark, base), support.duck(base), sql)
 
 
 @pytest.mark.parametrize("data", ["sf0.001", "sf0.01"])
 @pytest.mark.parametrize("job,sql", SCORING, ids=[c[0].__name__ for c in SCORING])
-def test_scoring_matches_reference_sql(spark, job, sql, data):
+def test_scoring_matches_expected_sql(spark, job, sql, data):
     base = support.dataset(data)
     support.assert_same_rows(job(spark, base), support.duck(base), sql)
 
