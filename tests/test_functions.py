@@ -127,3 +127,14 @@ def test_utc_buckets_do_not_depend_on_session_time_zone(spark):
         assert str(r["d"]) == "2026-01-02" and str(r["m"]) == "2026-01-01" and r["h"] == 1767312000000000
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_kafka_topic_options():
+    from attrition.sources.topic import Topic
+
+    t = Topic(name="subscribers", transport="kafka", options={"kafka.bootstrap.servers": "broker:9092"})
+    assert t.kafka_options("earliest") == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "subscribe": "subscribers",
+        "startingOffsets": "earliest",
+    }

@@ -180,3 +180,30 @@ def test_bounded_deduplication_horizon_gives_same_result_when_copies_land_within
     expected = T.backfill_score_messages(spark, sf001)
     cols = list(scorer.SCORED_COLUMNS)
     assert support.sorted_rows(bounded.select(*cols)) == support.sorted_rows(expected.select(*cols))
+
+
+def test_running_counts_resume_after_restart_without_double_counting(spark, growing_topic, sf001):
+    base, second = growing_topic
+    dirs = SJ.RunDirs.fresh(spark, "test-counts")
+    SJ.streaming_state_risk_counts(spark, base, dirs)
+    second.write.parquet(f"{base}/usage_messages.parquet/part=1")
+    resumed = SJ.streaming_state_risk_counts(spark, base, dirs)
+    whole = SJ.streaming_state_risk_counts(spark, sf001)
+    a = [r[:3] for r in support.sorted_rows(resumed)]
+    b = [r[:3] for r in support.sorted_rows(whole)]
+    assert a == b
+
+
+def test_stream_refuses_a_model_with_the_wrong_feature_count(spark, sf001):
+    from attrition.operators.ensemble import ModelMismatch
+
+    base = tempfile.mkdtemp(prefix="bad-model-")
+    tables.read_table(spark, sf001, "model_nodes").write.parquet(f"{base}/model_nodes.parquet")
+    trees = tables.read_table(spark, sf001, "model_trees").withColumn(
+        "metadata", F.regexp_replace("metadata", '"numFeatures": 18', '"numFeatures": 16')
+    )
+    trees.write.parquet(f"{base}/model_trees.parquet")
+    tables.messages(spark, sf001).write.parquet(f"{base}/usage_messages.parquet")
+    with pytest.raises(ModelMismatch, match="16 features"):
+        SJ.score_message_stream(spark, base)
+    assert not spark.streams.active
