@@ -48,14 +48,15 @@ def confusion_matrix(scored: DataFrame) -> DataFrame:
     )
 
 
-def auc_and_log_loss(scored: DataFrame) -> DataFrame:
+def auc_and_log_loss(scored: DataFrame, buckets: int = 1024) -> DataFrame:
     """Rank AUC (ties count half) and mean log loss of p1 against the true class.
 
     Rows are first reduced to one row per distinct p1 with its positive and
-    negative counts; the cumulative count of negatives below each score is
-    then a running sum over that reduced table, whose size is bounded by
-    the number of distinct scores the ensemble can produce (its leaf
-    combinations), not by the number of rows.
+    negative counts.  The count of negatives below each score is a prefix
+    sum, computed without ordering the whole table in one task: scores are
+    cut into ``buckets`` fixed-width ranges of p1; inside a range the
+    running sum is a window per range, and the negatives of all lower
+    ranges come from a per-range table of ``buckets`` rows.
     """
     labelled = with_true_class(scored)
     per_score = labelled.groupBy("p1").agg(
@@ -63,12 +64,20 @@ def auc_and_log_loss(scored: DataFrame) -> DataFrame:
         F.count_if(F.col("actual") == 0).alias("neg"),
         F.sum(F.when(F.col("actual") == 1, -F.log("p1")).otherwise(-F.log(F.lit(1.0) - F.col("p1")))).alias("loss"),
     )
-    below = Window.orderBy("p1").rowsBetween(Window.unboundedPreceding, -1)
-    pairs = per_score.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
+    bucket = F.least(F.greatest(F.floor(F.col("p1") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
+    per_score = per_score.withColumn("bucket", bucket)
+    per_bucket = per_score.groupBy("bucket").agg(F.sum("neg").alias("bucket_neg"))
+    lower = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_bucket.select("bucket", F.coalesce(F.sum("bucket_neg").over(lower), F.lit(0)).alias("neg_before"))
+    within = Window.partitionBy("bucket").orderBy("p1").rowsBetween(Window.unboundedPreceding, -1)
+    pairs = per_score.withColumn("neg_within", F.coalesce(F.sum("neg").over(within), F.lit(0))).join(
+        offsets, "bucket", "left"
+    )
+    neg_below = F.col("neg_within") + F.col("neg_before")
     totals = pairs.agg(
         F.sum("pos").cast("long").alias("positives"),
         F.sum("neg").cast("long").alias("negatives"),
-        F.sum(F.col("pos") * F.col("neg_below") + 0.5 * F.col("pos") * F.col("neg")).alias("wins"),
+        F.sum(F.col("pos") * neg_below + 0.5 * F.col("pos") * F.col("neg")).alias("wins"),
         F.sum("loss").alias("loss"),
     )
     p, n = F.coalesce(F.col("positives"), F.lit(0)), F.coalesce(F.col("negatives"), F.lit(0))

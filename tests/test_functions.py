@@ -138,3 +138,24 @@ def test_kafka_topic_options():
         "subscribe": "subscribers",
         "startingOffsets": "earliest",
     }
+
+
+def test_bucketed_auc_equals_pairwise_count(spark):
+    import numpy as np
+
+    from attrition.operators import evaluation as EV
+
+    rng = np.random.default_rng(7)
+    # Made-up scores with many ties, values at the edges, and labels that
+    # are not true/false (which must be ignored).
+    p1 = np.round(rng.uniform(0, 1, 3000), 2)
+    p1[:20] = 0.0
+    p1[20:40] = 1.0 - 1e-12
+    labels = rng.choice(["true", "false", "maybe"], size=3000, p=[0.3, 0.6, 0.1])
+    df = spark.createDataFrame([(float(a), str(b)) for a, b in zip(p1, labels)], "p1 double, label string")
+    got = EV.auc_and_log_loss(df, buckets=16).first()
+    pos = p1[labels == "true"]
+    neg = p1[labels == "false"]
+    wins = sum(float((neg < p).sum()) + 0.5 * float((neg == p).sum()) for p in pos)
+    assert got["positives"] == len(pos) and got["negatives"] == len(neg)
+    assert abs(got["auc"] - wins / (len(pos) * len(neg))) < 1e-12
