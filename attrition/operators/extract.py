@@ -210,10 +210,17 @@ def one_row_per_month(extract: DataFrame) -> DataFrame:
 
 
 def subscriber_month_over_month(extract: DataFrame) -> DataFrame:
-    """Change in day minutes and service calls since the subscriber's previous extract month."""
-    monthly = one_row_per_month(
-        extract.select("subscriber_id", "extract_date", "total_day_minutes", "customer_service_calls")
-    )
+    """Change in day minutes and service calls since the subscriber's previous extract month.
+
+    Rows are hash-partitioned by subscriber once; that placement serves
+    both the per-month pick and the per-subscriber window, so the job
+    shuffles once.  A subscriber has at most a few rows per month, so no
+    partition can grow hot.
+    """
+    by_subscriber = extract.select(
+        "subscriber_id", "extract_date", "total_day_minutes", "customer_service_calls"
+    ).repartition("subscriber_id")
+    monthly = one_row_per_month(by_subscriber)
     w = Window.partitionBy("subscriber_id").orderBy("extract_date")
     minutes = F.when(~F.isnan("total_day_minutes"), F.col("total_day_minutes").cast("double"))
     prev = monthly.select(
