@@ -167,6 +167,16 @@ def label_prediction(scored: DataFrame) -> DataFrame:
     )
 
 
+def prediction_record(scored: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The stored form of a scored row: the 19 inputs, class text and probability array.
+
+    The true label and the scorer's working columns are dropped; ``keep``
+    columns (keys, topic positions) ride along in front.
+    """
+    labelled = label_prediction(scored)
+    return labelled.select(*keep, *S.STORED_INPUTS, "churn_prediction", "probability")
+
+
 # ------------------------------------------------------------ model reports
 
 _SUMMARY_SCHEMA = T.StructType(

@@ -45,6 +45,19 @@ def payload_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
+def struct_flatten(df: DataFrame, column: str, keep: tuple[str, ...] | None = None) -> DataFrame:
+    """Promote the fields of struct ``column`` to columns, through a generator.
+
+    ``select('column.*')`` would let a later filter be pushed below the
+    projection and copy the expression that built the struct into every
+    field it reads; ``inline`` of a one-element array keeps it computed
+    once.  A null struct gives one row of nulls.
+    """
+    if keep is None:
+        keep = tuple(c for c in df.columns if c != column)
+    return df.select(*keep, F.inline(F.array(F.col(column))))
+
+
 def decode_records(messages: DataFrame, value: str = "value", keep: tuple[str, ...] | None = None) -> DataFrame:
     """Parse each payload once into the typed 20-field record.
 
@@ -58,8 +71,8 @@ def decode_records(messages: DataFrame, value: str = "value", keep: tuple[str, .
     """
     if keep is None:
         keep = tuple(c for c in messages.columns if c != value)
-    parsed = F.from_json(payload_text(value), S.WIRE_SCHEMA)
-    flat = messages.select(*keep, F.inline(F.array(parsed)))
+    parsed = messages.select(*keep, F.from_json(payload_text(value), S.WIRE_SCHEMA).alias("_record"))
+    flat = struct_flatten(parsed, "_record", keep)
     return flat.select(*keep, *[F.col(f"`{w}`").alias(c) for w, c, _ in S.WIRE_FIELDS])
 
 

@@ -44,9 +44,23 @@ def training_rows(clean: DataFrame) -> DataFrame:
     return clean.where(F.col("churn").isin(*LABELS))
 
 
+def label_indexer(input_col: str = "churn", output_col: str = "label") -> StringIndexerModel:
+    """Fixed label mapping ``false`` = 0.0, ``true`` = 1.0, whatever the label frequencies.
+
+    A fitted ``StringIndexer`` would give 0 to the most frequent label,
+    which turns the meaning of class 1 upside down on a churn-heavy extract.
+    """
+    return StringIndexerModel.from_labels(LABELS, inputCol=input_col, outputCol=output_col, handleInvalid="error")
+
+
+def index_label(df: DataFrame, input_col: str = "churn", output_col: str = "label") -> DataFrame:
+    """Add the numeric label of rows whose label is exactly ``true`` or ``false``."""
+    return label_indexer(input_col, output_col).transform(df.where(F.col(input_col).isin(*LABELS)))
+
+
 def gbt_pipeline(**overrides) -> Pipeline:
     params = {**GBT_PARAMS, **overrides}
-    indexer = StringIndexerModel.from_labels(LABELS, inputCol="churn", outputCol="label", handleInvalid="error")
+    indexer = label_indexer()
     gbt = GBTClassifier(featuresCol="features", labelCol="label", **params)
     return Pipeline(stages=[indexer, assemble_features(), gbt])
 

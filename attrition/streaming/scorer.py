@@ -56,8 +56,10 @@ def score_messages(
     cleaned = R.clean_records(decoded, ignore_case=ignore_case, require_label=require_label)
     if dedupe:
         cleaned = deduplicate_positions(cleaned, horizon) if messages.isStreaming else R.distinct_positions(cleaned)
-    scored = E.label_prediction(E.score(cleaned, ensemble))
-    return scored.select(*SCORED_COLUMNS, "timestamp", "margin", "p1")
+    scored = E.score(cleaned, ensemble)
+    return E.prediction_record(scored, keep=("partition", "offset", "timestamp", "margin", "p1")).select(
+        *SCORED_COLUMNS, "timestamp", "margin", "p1"
+    )
 
 
 def store_sink(
@@ -110,6 +112,14 @@ def start_scorer(
     return writer.start()
 
 
+def batch_preview(batch: DataFrame, n: int = 20, show: bool = True) -> DataFrame:
+    """The first ``n`` rows of a micro-batch by topic position, printed untruncated when asked."""
+    first = batch.orderBy(*R.POSITION).limit(n)
+    if show:
+        first.show(n, truncate=False)
+    return first
+
+
 def preview_to_table(path: str, n: int = 20, show: bool = False) -> Callable[[DataFrame, int], None]:
     """Preview of each micro-batch: its first ``n`` rows by topic position, kept in a table.
 
@@ -118,9 +128,7 @@ def preview_to_table(path: str, n: int = 20, show: bool = False) -> Callable[[Da
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.orderBy(*R.POSITION).limit(n)
-        if show:
-            first.show(n, truncate=False)
+        first = batch_preview(batch, n, show)
         ranked = first.withColumn("batch_id", F.lit(batch_id).cast("long"))
         ranked.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 

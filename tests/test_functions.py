@@ -159,3 +159,37 @@ def test_bucketed_auc_equals_pairwise_count(spark):
     wins = sum(float((neg < p).sum()) + 0.5 * float((neg == p).sum()) for p in pos)
     assert got["positives"] == len(pos) and got["negatives"] == len(neg)
     assert abs(got["auc"] - wins / (len(pos) * len(neg))) < 1e-12
+
+
+def test_csv_scan_keeps_types_and_nulls(spark, sf001):
+    import tempfile
+
+    from attrition.sources import tables
+    from attrition.sources.csv import csv_scan
+
+    extract = tables.extract(spark, sf001).select(*S.RECORD_COLUMNS)
+    folder = tempfile.mkdtemp(prefix="csv-") + "/subscribers"
+    header = extract.select(*[F.col(c).alias(w) for w, c, _ in S.WIRE_FIELDS])
+    header.write.option("header", "true").option("ignoreLeadingWhiteSpace", "false").option(
+        "ignoreTrailingWhiteSpace", "false"
+    ).csv(folder)
+    back = csv_scan(spark, folder)
+    assert [f.dataType for f in back.schema.fields] == [t for _, _, t in S.WIRE_FIELDS]
+    from tests import support
+
+    assert support.sorted_rows(back) == support.sorted_rows(extract)
+
+
+def test_label_index_is_fixed_even_when_churners_dominate(spark):
+    from attrition.operators.training import index_label
+
+    # Made-up labels: mostly churners, plus one row that is neither class.
+    df = spark.createDataFrame([("true",)] * 5 + [("false",), ("maybe",)], "churn string")
+    got = sorted((r["churn"], r["label"]) for r in index_label(df).collect())
+    assert got == [("false", 0.0)] + [("true", 1.0)] * 5
+
+
+def test_struct_flatten_gives_a_null_row_for_a_null_struct(spark):
+    df = spark.createDataFrame([(1, (2, "a")), (2, None)], "k int, s struct<x: int, y: string>")
+    got = sorted(tuple(r) for r in R.struct_flatten(df, "s").collect())
+    assert got == [(1, 2, "a"), (2, None, None)]
