@@ -128,6 +128,10 @@ def load_ensemble(nodes: DataFrame, trees: DataFrame, num_features: int = S.NUM_
         ids.append(int(r["treeID"]))
         trees_out.append(tree)
         weights.append(float(r["weights"]))
+    if not ids:
+        raise ModelMismatch("the stored ensemble has no trees")
+    if set(by_tree) - set(ids):
+        raise ModelMismatch(f"nodes of trees {sorted(set(by_tree) - set(ids))} have no tree weight")
     return Ensemble(tuple(ids), tuple(trees_out), tuple(weights), num_features)
 
 

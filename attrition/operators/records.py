@@ -107,7 +107,7 @@ def complete_condition(columns: list[str]) -> Column:
 
 
 def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop a row when any of ``subset`` (default: all columns) is null or NaN."""
+    """Drop a row when any of ``subset`` (default: all columns) is null or NaN; Infinity stays."""
     return df.dropna(how="any", subset=subset)
 
 
@@ -125,7 +125,7 @@ def clean_records(df: DataFrame, ignore_case: bool = False, require_label: bool
     """
     out = encode_plans(df, ignore_case).withColumn("churn", X.normalize_label("churn"))
     required = [c for c in S.RECORD_COLUMNS if require_label or c != "churn"]
-    return out.where(complete_condition(required))
+    return drop_incomplete(out, subset=required)
 
 
 def clean_messages(messages: DataFrame, ignore_case: bool = False, require_label: bool = True) -> DataFrame:

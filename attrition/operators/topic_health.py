@@ -19,7 +19,7 @@ from attrition.operators import records as R
 BLOCK_SIZE = 1 << 20
 _MICROS_PER_SECOND = 1_000_000
 
-# JSON schema with every wire field as text: tells "present" from "typed".
+# A payload read as a map of raw field texts: tells a missing key from a JSON null.
 _TEXT_SCHEMA = T.MapType(T.StringType(), T.StringType())
 
 
