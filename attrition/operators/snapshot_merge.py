@@ -74,13 +74,22 @@ def read_subscriber_snapshot(spark: SparkSession, path: str) -> DataFrame:
 BATCH_KEY = ["stream_id", "batch_id"]
 
 
-def pending_batches(store: DataFrame, ledger: DataFrame | None, until=None) -> DataFrame:
-    """Store batches not yet merged, optionally only those first written by ``until``."""
+def pending_batches(
+    store: DataFrame, ledger: DataFrame | None, until=None, max_batches: int | None = None
+) -> DataFrame:
+    """Store batches not yet merged, oldest first write first.
+
+    ``until`` keeps only batches first written by then; ``max_batches``
+    keeps only the oldest that many (a distributed top-n, never a sort of
+    all batches in one task).
+    """
     batches = store.groupBy(*BATCH_KEY).agg(F.min("written_at").alias("first_written_at"))
     if until is not None:
         batches = batches.where(F.col("first_written_at") <= F.lit(until))
     if ledger is not None:
         batches = batches.join(ledger.select(*BATCH_KEY), BATCH_KEY, "left_anti")
+    if max_batches is not None:
+        batches = batches.orderBy("first_written_at", *BATCH_KEY).limit(max_batches)
     return batches
 
 
@@ -95,15 +104,18 @@ def _add_summaries(old: DataFrame | None, delta: DataFrame) -> DataFrame:
     )
 
 
-def merge_store_batches(spark: SparkSession, path: str, store: DataFrame, until=None) -> int:
-    """Merge every pending store batch (first written by ``until``) into the state summary.
+def merge_store_batches(
+    spark: SparkSession, path: str, store: DataFrame, until=None, max_batches: int | None = None
+) -> int:
+    """Merge pending store batches (first written by ``until``, at most ``max_batches``) into the summary.
 
     Pending batches are found with an anti join against the ledger, so a
     batch already merged is never added again, and a restarted merge
     continues with what is left.  Returns the number of batches merged.
     """
     current = snapshots.latest(spark, path)
-    pending = pending_batches(store, None if current is None else current.ledger, until).select(*BATCH_KEY).persist()
+    ledger = None if current is None else current.ledger
+    pending = pending_batches(store, ledger, until, max_batches).select(*BATCH_KEY).persist()
     try:
         n = pending.count()
         if n == 0:

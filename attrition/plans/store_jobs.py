@@ -118,15 +118,22 @@ def rescore_store_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_state_summary(
-    spark: SparkSession, base_dir: str, summary: str | None = None, until=None
+    spark: SparkSession, base_dir: str, summary: str | None = None, until=None, max_batches: int | None = 1000
 ) -> DataFrame:
-    """Per-state summary kept current by merging each not-yet-merged store batch.
-
-    ``until`` limits a run to batches first written by then, as a
-    scheduled refresh would; the default merges everything pending.
+    """Per-state summary kept current by merging not-yet-merged store batches, oldest first.
+
+    Each merge run takes at most ``max_batches`` pending batches in order
+    of their first write and commits one new version of the summary; runs
+    repeat until nothing is pending.  ``until`` limits the refresh to
+    batches first written by then, as a scheduled refresh would.  With
+    ``max_batches=None`` one run merges everything pending.  Keep
+    ``max_batches`` modest: the oldest batches are picked with a top-n
+    whose buffer has that many rows per task.
     """
     path = summary or workspace.fresh_dir(spark, "state-summary")
-    SM.merge_store_batches(spark, path, _store(spark, base_dir), until)
+    store = _store(spark, base_dir)
+    while SM.merge_store_batches(spark, path, store, until, max_batches) > 0:
+        pass
     return SM.read_state_summary(spark, path)
 
 

@@ -125,8 +125,10 @@ def test_state_summary_merges_in_runs_and_resumes(spark, sf001):
     assert first > 0 and rest > 0
     assert SM.merge_store_batches(spark, path, store) == 0
     incremental = support.sorted_rows(SM.read_state_summary(spark, path))
-    whole = SJ.incremental_state_summary(spark, sf001)
+    whole = SJ.incremental_state_summary(spark, sf001, max_batches=None)
     assert incremental == support.sorted_rows(whole)
+    stepwise = SJ.incremental_state_summary(spark, sf001, max_batches=40)
+    assert incremental == support.sorted_rows(stepwise)
 
 
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
