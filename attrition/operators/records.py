@@ -125,7 +125,9 @@ def clean_records(df: DataFrame, ignore_case: bool = False, require_label: bool
     """
     out = encode_plans(df, ignore_case).withColumn("churn", X.normalize_label("churn"))
     required = [c for c in S.RECORD_COLUMNS if require_label or c != "churn"]
-    return drop_incomplete(out, subset=required)
+    # An explicit null/NaN condition rather than dropna: in streaming plans the
+    # dropna filter made query planning run out of driver memory.
+    return out.where(complete_condition(required))
 
 
 def clean_messages(messages: DataFrame, ignore_case: bool = False, require_label: bool = True) -> DataFrame:
