@@ -13,14 +13,17 @@ from attrition.sources import workspace
 
 
 def clean_subscriber_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The extract cleaned with the scorer's rules, ready to train and score."""
     return XT.clean_extract(tables.extract(spark, base_dir))
 
 
 def normalize_churn_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw churn label with its normalised text, class and row count."""
     return XT.normalize_churn_label(tables.extract(spark, base_dir))
 
 
 def encode_plan_flags(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each raw pair of plan texts with strict and lenient 0/1 flags and its row count."""
     return XT.encode_plan_flags(tables.extract(spark, base_dir))
 
 
@@ -30,34 +33,42 @@ def assemble_feature_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def churn_rate_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed churn rate per state over rows with a true/false label."""
     return XT.churn_rate_by_state(tables.extract(spark, base_dir))
 
 
 def churn_rate_by_service_calls(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed churn rate by number of customer service calls."""
     return XT.churn_rate_by_service_calls(tables.extract(spark, base_dir))
 
 
 def churn_rate_by_plans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed churn rate for every grouping of the two plan flags, with subtotals."""
     return XT.churn_rate_by_plans(tables.extract(spark, base_dir))
 
 
 def usage_profile_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean minutes, calls and charges per period and state, NaN and nulls skipped."""
     return XT.usage_profile_by_state(tables.extract(spark, base_dir))
 
 
 def extract_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Nulls, NaN values and distinct values of every extract column."""
     return XT.extract_column_profile(tables.extract(spark, base_dir))
 
 
 def approx_distinct_subscribers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and an approximate distinct-subscriber count per state."""
     return XT.approx_distinct_subscribers_by_state(tables.extract(spark, base_dir))
 
 
 def feature_means_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean of each feature slot for churners and non-churners in the cleaned extract."""
     return XT.feature_means_by_label(XT.clean_extract(tables.extract(spark, base_dir)))
 
 
 def subscriber_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Change in day minutes and service calls since each subscriber's previous month."""
     return XT.subscriber_month_over_month(tables.extract(spark, base_dir))
 
 

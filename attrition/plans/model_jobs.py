@@ -16,10 +16,12 @@ from attrition.sources import workspace
 
 
 def model_tree_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per stored tree: weight, size, depth, largest slot used, well-formedness."""
     return E.tree_summary(tables.model_nodes(spark, base_dir), tables.model_trees(spark, base_dir))
 
 
 def feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of the ensemble's total split gain per feature slot."""
     return E.feature_importance(tables.model_nodes(spark, base_dir))
 
 
@@ -29,32 +31,39 @@ def scored_extract(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_subscriber_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every clean extract row with margin, churn probability, class and its true label."""
     return scored_extract(spark, base_dir).select(
         "subscriber_id", "extract_date", "state", "label", "margin", "p1", "churn_prediction"
     )
 
 
 def model_confusion_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Counts of true against predicted class over the scored extract, all four cells."""
     return EV.confusion_matrix(scored_extract(spark, base_dir))
 
 
 def model_auc_on_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rank AUC and log loss of the ensemble's churn probability on the extract."""
     return EV.auc_and_log_loss(scored_extract(spark, base_dir))
 
 
 def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagged rows, precision and recall at probability thresholds 0.1 to 0.9."""
     return EV.threshold_sweep(scored_extract(spark, base_dir))
 
 
 def calibration_by_decile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean churn probability against observed churn rate in ten probability bands."""
     return EV.calibration_by_decile(scored_extract(spark, base_dir))
 
 
 def risk_by_state_from_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state: mean probability, predicted churn share and observed churn rate."""
     return EV.risk_by_state(scored_extract(spark, base_dir))
 
 
 def score_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per extract month: mean probability, predicted churn share and observed churn rate."""
     return EV.score_drift_by_month(scored_extract(spark, base_dir))
 
 
@@ -64,6 +73,7 @@ def cumulative_gains_by_band(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def top_risk_subscribers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state, the five subscribers most likely to churn on their latest extract."""
     return EV.top_risk_subscribers_by_state(scored_extract(spark, base_dir))
 
 
@@ -73,10 +83,12 @@ def _current(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reservations_of_at_risk_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reservations made by subscribers currently predicted to churn."""
     return RS.of_at_risk_subscribers(tables.reservations(spark, base_dir), _current(spark, base_dir))
 
 
 def at_risk_without_reservation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Subscribers predicted to churn who have no reservation at all."""
     return RS.at_risk_without_reservation(tables.reservations(spark, base_dir), _current(spark, base_dir))
 
 

@@ -26,42 +26,52 @@ def collections(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def churn_count_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents predicted to churn per stored state; a state with none shows 0."""
     return RP.churn_count_by_state(_store(spark, base_dir))
 
 
 def top_states_by_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten states with the most predicted churners, ranked, ties by state text."""
     return RP.top_states_by_churn(_store(spark, base_dir))
 
 
 def avg_probability_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean stored churn probability per state, for the probability heat map."""
     return RP.avg_probability_by_state(_store(spark, base_dir))
 
 
 def prediction_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored documents per predicted class, as the prediction chart shows them."""
     return RP.prediction_counts(_store(spark, base_dir))
 
 
 def prediction_shares(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each predicted class as a captioned percentage of all stored documents."""
     return RP.prediction_shares(_store(spark, base_dir))
 
 
 def avg_day_minutes_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Mean day minutes per stored state, both predicted classes together."""
     return RP.avg_day_minutes_by_state(_store(spark, base_dir))
 
 
 def top_states_by_day_minutes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten states with the highest mean day minutes, ranked."""
     return RP.top_states_by_day_minutes(_store(spark, base_dir))
 
 
 def prediction_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row of counts over every collection: all rows, predicted True, predicted False."""
     return RP.prediction_totals(collections(spark, base_dir))
 
 
 def predicted_churners(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stored record predicted exactly True, as the at-risk customer list."""
     return RP.predicted_churners(collections(spark, base_dir))
 
 
 def usage_vs_prediction(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Day minutes against a 0/1 churn indicator per document, for the scatter plot."""
     return RP.usage_vs_prediction(_store(spark, base_dir))
 
 
@@ -76,22 +86,27 @@ UNION_COLUMNS = [
 
 
 def union_collections(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every collection concatenated by column name, tagged with its collection."""
     return RP.union_collections(collections(spark, base_dir)).select(*UNION_COLUMNS)
 
 
 def state_risk_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per state: documents, churners, mean probability, mean day minutes and churn rank."""
     return RP.state_risk_overview(_store(spark, base_dir))
 
 
 def exact_median_day_minutes_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exact median and 90th percentile of day minutes per stored state."""
     return RP.exact_day_minutes_quantiles(_store(spark, base_dir))
 
 
 def approx_day_minutes_quantiles_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of day minutes per state, from a quantile sketch."""
     return RP.approx_day_minutes_quantiles(_store(spark, base_dir))
 
 
 def store_daily_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents written per UTC day and predicted class, to watch the scorer's output."""
     return RP.store_daily_volume(_store(spark, base_dir))
 
 
@@ -110,10 +125,12 @@ def dedupe_redelivered_batches(spark: SparkSession, base_dir: str, output: str |
 
 
 def store_batch_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run and micro-batch: documents, distinct records, write span, and whether it was redelivered."""
     return SA.batch_audit(_store(spark, base_dir))
 
 
 def rescore_store_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scorer run, how often stored classes agree with the current ensemble's rescoring."""
     return SA.rescore_agreement(_store(spark, base_dir), load_ensemble(spark, base_dir))
 
 
@@ -164,10 +181,12 @@ def state_prediction_bias(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def reservation_counts_by_state_channel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reservations and cancellations per state and channel, with state subtotals and a total."""
     return RS.counts_by_state_channel(tables.reservations(spark, base_dir))
 
 
 def reservations_by_month_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Reservations, distinct subscribers and notes per UTC month and status."""
     return RS.by_month_status(tables.reservations(spark, base_dir))
 
 

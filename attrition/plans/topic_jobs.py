@@ -40,10 +40,12 @@ def dedupe_topic_messages(spark: SparkSession, base_dir: str, output: str | None
 
 
 def payload_retries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payloads stored at two or more topic positions, with their first position and last time."""
     return H.payload_retries(tables.messages(spark, base_dir))
 
 
 def message_decode_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: landed rows, distinct messages, and how many decode completely."""
     return H.decode_quality(tables.messages_to_parse(spark, base_dir))
 
 
@@ -55,14 +57,17 @@ def quarantine_bad_messages(spark: SparkSession, base_dir: str, output: str | No
 
 
 def late_message_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Messages more than an hour older than an earlier message of their partition."""
     return H.late_messages(tables.messages(spark, base_dir))
 
 
 def offset_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Runs of missing offsets inside each topic partition's landed range."""
     return H.offset_gaps(tables.messages(spark, base_dir))
 
 
 def partition_lag_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per topic partition: the offset a consumer resumes from and the latest broker times."""
     return H.partition_progress(tables.messages(spark, base_dir))
 
 
