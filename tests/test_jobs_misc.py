@@ -210,3 +210,26 @@ def test_trained_model_generalises_to_held_out_subscribers(spark, sf001):
     scored = TR.gbt_score(TR.training_rows(clean.where(held)), model).collect()
     auc = rank_auc([r["p1"] for r in scored], [1 if r["churn"] == "true" else 0 for r in scored])
     assert auc >= 0.75
+
+
+def test_dashboard_refresh_writes_every_report(spark, sf001):
+    from attrition.operators import reports as RP
+
+    index = {r["report"]: r for r in SJ.dashboard_reports(spark, sf001).collect()}
+    store = tables.predictions(spark, sf001)
+    colls = SJ.collections(spark, sf001)
+    expected = {
+        "churn_by_state": RP.top_states_by_churn(store),
+        "probability_heatmap": RP.avg_probability_by_state(store),
+        "prediction_chart": RP.prediction_counts(store),
+        "prediction_pie": RP.prediction_shares(store),
+        "avg_day_minutes_by_state": RP.top_states_by_day_minutes(store),
+        "prediction_scatter": RP.usage_vs_prediction(store),
+        "count_documents": RP.prediction_totals(colls),
+        "churn_predictions_true": RP.predicted_churners(colls),
+    }
+    assert set(expected) <= set(index)
+    for name, df in expected.items():
+        written = spark.read.parquet(index[name]["location"])
+        assert index[name]["rows"] == written.count()
+        assert support.sorted_rows(written) == support.sorted_rows(df), name
