@@ -62,6 +62,30 @@ def latest(spark: SparkSession, path: str, before: int | None = None) -> Version
     return Version(n, spark.read.parquet(f"{base}/table"), spark.read.parquet(f"{base}/ledger"))
 
 
+def drop_version(spark: SparkSession, path: str, number: int) -> None:
+    """Delete one version folder; callers drop only versions they wrote in the same run."""
+    fs, p = _fs(spark, version_path(path, number))
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
+class RunRetention:
+    """Keeps the last ``keep`` versions written by this run and drops older ones it wrote.
+
+    Versions written by earlier runs, or by anyone else, are never touched.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keep: int = 3):
+        self.spark, self.path, self.keep = spark, path, max(keep, 2)
+        self.written: list[int] = []
+
+    def committed(self, number: int) -> None:
+        if number not in self.written:
+            self.written.append(number)
+        while len(self.written) > self.keep:
+            drop_version(self.spark, self.path, self.written.pop(0))
+
+
 def commit(path: str, number: int, table: DataFrame, ledger: DataFrame) -> None:
     """Write version ``number``: the table first, the ledger last."""
     base = version_path(path, number)

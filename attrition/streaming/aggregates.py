@@ -26,20 +26,31 @@ from attrition.sources import snapshots
 from attrition.streaming import scorer
 
 
-def _snapshot_sink(path: str):
+def _snapshot_sink(path: str, keep: int):
+    retention: list[snapshots.RunRetention] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        ledger = batch.sparkSession.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
+        spark = batch.sparkSession
+        if not retention:
+            retention.append(snapshots.RunRetention(spark, path, keep))
+        ledger = spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id"))
         snapshots.commit(path, batch_id, batch, ledger)
+        retention[0].committed(batch_id)
 
     return write
 
 
-def run_to_snapshot(aggregated: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Run a streaming aggregation, writing its complete result per micro-batch."""
+def run_to_snapshot(
+    aggregated: DataFrame, path: str, checkpoint: str, available_now: bool = True, keep_versions: int = 3
+) -> StreamingQuery:
+    """Run a streaming aggregation, writing its complete result per micro-batch.
+
+    Of the versions this run writes, the last ``keep_versions`` are kept.
+    """
     writer = (
         aggregated.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_snapshot_sink(path))
+        .foreachBatch(_snapshot_sink(path, keep_versions))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

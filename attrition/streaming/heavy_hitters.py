@@ -45,9 +45,13 @@ def merge_batch(summary: DataFrame | None, batch: DataFrame, key: str, k: int) -
     return reduce_counters(summed, key, k)
 
 
-def _sink(path: str, key: str, k: int):
+def _sink(path: str, key: str, k: int, keep: int = 3):
+    retention: list[snapshots.RunRetention] = []
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        if not retention:
+            retention.append(snapshots.RunRetention(spark, path, keep))
         previous = snapshots.latest(spark, path, before=batch_id)
         rows = batch.select(key).persist()
         try:
@@ -56,6 +60,7 @@ def _sink(path: str, key: str, k: int):
             table = merge_batch(None if previous is None else previous.table, rows, key, k)
             ledger = spark.createDataFrame([(batch_id, total)], "batch_id long, total long")
             snapshots.commit(path, batch_id, table, ledger)
+            retention[0].committed(batch_id)
         finally:
             rows.unpersist()
 

@@ -207,3 +207,27 @@ def test_stream_refuses_a_model_with_the_wrong_feature_count(spark, sf001):
     with pytest.raises(ModelMismatch, match="16 features"):
         SJ.score_message_stream(spark, base)
     assert not spark.streams.active
+
+
+def test_running_aggregate_keeps_only_its_last_versions(spark, sf001):
+    import os
+
+    from attrition.sources import topic as TP
+    from attrition.streaming import aggregates as AG
+
+    folder = tempfile.mkdtemp(prefix="multi-file-topic-")
+    tables.messages(spark, sf001).repartition(5).write.parquet(f"{folder}/usage_messages.parquet")
+    stream = TP.topic_subscribe(
+        spark, TP.Topic("subscribers", path=f"{folder}/usage_messages.parquet"), max_files_per_trigger=1
+    )
+    out = tempfile.mkdtemp(prefix="hourly-") + "/summary"
+    AG.run_to_snapshot(AG.hourly_volume(stream), out, out + "-checkpoint", keep_versions=2).awaitTermination()
+    versions = sorted(n for n in os.listdir(out) if n.startswith("v="))
+    assert len(versions) == 2
+    got = {r["window"]["start"]: r["messages"] for r in AG.read_snapshot(spark, out, "x int").collect()}
+    exp = {
+        r["hour"]: r["count"]
+        for r in tables.messages(spark, sf001).select("partition", "offset", "timestamp").distinct()
+        .groupBy(F.window("timestamp", "1 hour").start.alias("hour")).count().collect()
+    }
+    assert got == exp
