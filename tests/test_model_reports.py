@@ -1,5 +1,7 @@
 """Jobs that use the stored ensemble and the topic-health jobs against their expected-result SQL."""
 
+import datetime
+
 import pytest
 
 from attrition.operators.ensemble import ModelMismatch
@@ -55,3 +57,27 @@ def test_scoring_refuses_an_ensemble_with_conflicting_nodes(spark, job):
     # The odd tables hold a model whose trees define some node ids twice.
     with pytest.raises(ModelMismatch, match="more than once"):
         job(spark, support.dataset("odd")).collect()
+
+
+@pytest.mark.parametrize("data", ["sf0.01", "odd"])
+@pytest.mark.parametrize("block_size", [1, 7, 64])
+def test_offset_blocks_give_the_same_answer(spark, data, block_size):
+    from attrition.operators import topic_health as H
+    from attrition.sources import tables
+
+    messages = tables.messages(spark, support.dataset(data))
+    for op in (H.late_messages, H.offset_gaps):
+        whole = support.sorted_rows(op(messages))
+        assert support.sorted_rows(op(messages, block_size=block_size)) == whole, op.__name__
+
+
+def test_gaps_across_blocks_on_built_offsets(spark):
+    from attrition.operators import topic_health as H
+
+    # Offsets with holes inside and across blocks of 4, a copy, and a second partition.
+    rows = [(0, o) for o in (0, 1, 2, 5, 6, 6, 13, 14, 15, 16, 30)] + [(1, o) for o in (3, 4, 9)]
+    df = spark.createDataFrame(
+        [(p, o, datetime.datetime(2026, 1, 1)) for p, o in rows], "partition int, offset long, timestamp timestamp"
+    )
+    got = sorted(tuple(r) for r in H.offset_gaps(df, block_size=4).collect())
+    assert got == [(0, 3, 4, 2), (0, 7, 12, 6), (0, 17, 29, 13), (1, 5, 8, 4)]

@@ -231,3 +231,27 @@ def test_running_aggregate_keeps_only_its_last_versions(spark, sf001):
         .groupBy(F.window("timestamp", "1 hour").start.alias("hour")).count().collect()
     }
     assert got == exp
+
+
+def test_heavy_hitter_sink_chains_micro_batches(spark, sf001):
+    from attrition.sources import topic as TP
+    from attrition.streaming import aggregates as AG
+    from attrition.streaming import heavy_hitters as HH
+
+    folder = tempfile.mkdtemp(prefix="multi-file-topic-")
+    tables.messages(spark, sf001).repartition(6).write.parquet(f"{folder}/usage_messages.parquet")
+    stream = TP.topic_subscribe(
+        spark, TP.Topic("subscribers", path=f"{folder}/usage_messages.parquet"), max_files_per_trigger=1
+    )
+    out = tempfile.mkdtemp(prefix="hh-") + "/summary"
+    k = 10
+    HH.start(AG.distinct_message_states(stream), "state", out, out + "-checkpoint", k).awaitTermination()
+    got = {r["state"]: r["messages"] for r in HH.heavy_hitters(spark, out, "state", 0.05, k).collect()}
+    truth = {r["state"]: r["count"] for r in AG.distinct_message_states(tables.messages(spark, sf001)).groupBy("state").count().collect()}
+    n = sum(truth.values())
+    for state, count in truth.items():
+        if count >= 0.05 * n:
+            assert state in got
+        if state in got:
+            assert count - n / (k + 1) <= got[state] <= count
+            assert count >= (0.05 - 1 / (k + 1)) * n
