@@ -45,6 +45,16 @@ def payload_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
+def json_decode(messages: DataFrame, schema=S.WIRE_SCHEMA, value: str = "value", into: str = "record") -> DataFrame:
+    """Parse each payload (bytes read as UTF-8) into struct column ``into`` with a fixed schema.
+
+    Fields are matched by exact name; a wrong JSON type, an integer with a
+    fraction or beyond 32 bits gives null; unknown keys are ignored; an
+    unparseable, empty or non-object payload gives nulls.
+    """
+    return messages.withColumn(into, F.from_json(payload_text(value), schema))
+
+
 def struct_flatten(df: DataFrame, column: str, keep: tuple[str, ...] | None = None) -> DataFrame:
     """Promote the fields of struct ``column`` to columns, through a generator.
 
@@ -71,7 +81,8 @@ def decode_records(messages: DataFrame, value: str = "value", keep: tuple[str, .
     """
     if keep is None:
         keep = tuple(c for c in messages.columns if c != value)
-    parsed = messages.select(*keep, F.from_json(payload_text(value), S.WIRE_SCHEMA).alias("_record"))
+    columns = list(dict.fromkeys([*keep, value]))
+    parsed = json_decode(messages.select(*columns), value=value, into="_record").select(*keep, "_record")
     flat = struct_flatten(parsed, "_record", keep)
     return flat.select(*keep, *[F.col(f"`{w}`").alias(c) for w, c, _ in S.WIRE_FIELDS])
 

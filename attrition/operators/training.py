@@ -34,11 +34,16 @@ GBT_PARAMS = dict(
 LABELS = ["false", "true"]
 
 
-def assemble_features(features: list[str] = S.FEATURES) -> VectorAssembler:
+def feature_assembler(features: list[str] = S.FEATURES) -> VectorAssembler:
     """Packs the slots into an unscaled vector; area code is a number, not a category."""
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="error")
 
 
+def assemble_features(df: DataFrame, features: list[str] = S.FEATURES) -> DataFrame:
+    """Adds the 18-slot ``features`` vector in the model's fixed slot order."""
+    return feature_assembler(features).transform(df)
+
+
 def training_rows(clean: DataFrame) -> DataFrame:
     """Cleaned rows whose label is exactly ``true`` or ``false``."""
     return clean.where(F.col("churn").isin(*LABELS))
@@ -62,7 +67,7 @@ def gbt_pipeline(**overrides) -> Pipeline:
     params = {**GBT_PARAMS, **overrides}
     indexer = label_indexer()
     gbt = GBTClassifier(featuresCol="features", labelCol="label", **params)
-    return Pipeline(stages=[indexer, assemble_features(), gbt])
+    return Pipeline(stages=[indexer, feature_assembler(), gbt])
 
 
 def gbt_train(clean: DataFrame, **overrides) -> PipelineModel:

@@ -62,7 +62,7 @@ def score_messages(
     )
 
 
-def store_sink(
+def microbatch_sink(
     store: ST.Store, name: str, stream_id: str, preview: Callable[[DataFrame, int], None] | None = None
 ) -> Callable[[DataFrame, int], None]:
     """``foreachBatch`` body: write the batch to the store, then optionally preview it.
@@ -103,7 +103,7 @@ def start_scorer(
     writer = (
         scored.writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(store_sink(store, name, stream_id, preview))
+        .foreachBatch(microbatch_sink(store, name, stream_id, preview))
     )
     if available_now:
         writer = writer.trigger(availableNow=True)

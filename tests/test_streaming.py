@@ -59,7 +59,7 @@ def test_batch_delivered_twice_is_stored_once(spark, sf001):
     ensemble = T.load_ensemble(spark, sf001)
     batch = scorer.score_messages(tables.messages(spark, sf001), ensemble).limit(100)
     store = ST.Store(tempfile.mkdtemp(prefix="store-"))
-    sink = scorer.store_sink(store, "predictions", "run-a")
+    sink = scorer.microbatch_sink(store, "predictions", "run-a")
     sink(batch, 7)
     sink(batch, 7)
     stored = scorer.read_scored(spark, store, "predictions")
