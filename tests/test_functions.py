@@ -193,3 +193,19 @@ def test_struct_flatten_gives_a_null_row_for_a_null_struct(spark):
     df = spark.createDataFrame([(1, (2, "a")), (2, None)], "k int, s struct<x: int, y: string>")
     got = sorted(tuple(r) for r in R.struct_flatten(df, "s").collect())
     assert got == [(1, 2, "a"), (2, None, None)]
+
+
+def test_feature_vector_matches_long_slots(spark, sf001):
+    from pyspark.ml.functions import vector_to_array
+
+    from attrition.operators import extract as XT
+    from attrition.operators.training import assemble_features
+    from attrition.sources import tables
+    from tests import support
+
+    clean = XT.clean_extract(tables.extract(spark, sf001))
+    vectors = assemble_features(clean).select(
+        "subscriber_id", "extract_date", F.posexplode(vector_to_array("features")).alias("slot", "value")
+    )
+    long = XT.feature_slots(clean)
+    assert support.sorted_rows(vectors) == support.sorted_rows(long)
