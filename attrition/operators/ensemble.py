@@ -282,7 +282,7 @@ def feature_importance(nodes: DataFrame, features: list[str] = S.FEATURES) -> Da
         .agg(F.sum(F.col("nodeData.gain") * F.get(F.col("nodeData.impurityStats"), 0)).alias("gain"))
     )
     slots = spark.createDataFrame(list(enumerate(features)), "slot int, feature string")
-    joined = slots.join(F.broadcast(gains), "slot", "left").withColumn("gain", F.coalesce("gain", F.lit(0.0)))
+    joined = slots.join(gains, "slot", "left").withColumn("gain", F.coalesce("gain", F.lit(0.0)))
     # The slot table has one row per feature slot, so this window holds 18 rows.
     total = F.sum("gain").over(Window.partitionBy())
     return joined.select(

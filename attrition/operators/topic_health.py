@@ -158,11 +158,23 @@ def quarantine(messages: DataFrame) -> DataFrame:
 def payload_retries(messages: DataFrame) -> DataFrame:
     """Payloads stored at two or more distinct topic positions.
 
-    Counting distinct positions per payload is planned as two partial
-    aggregations (per payload and position, then per payload), so a
-    payload repeated millions of times is combined map-side.
+    A first pass groups only an 8-byte hash of each payload with its
+    position, so the shuffle carries (hash, partition, offset) rather than
+    whole payloads.  Hashes seen at two or more positions are candidates;
+    only candidate rows are then grouped by their actual bytes, which makes
+    the answer exact whatever the hash collisions.  Counting distinct
+    positions plans as partial aggregations, so a payload repeated millions
+    of times is combined map-side.
     """
-    agg = messages.where(F.col("value").isNotNull()).groupBy("value").agg(
+    present = messages.where(F.col("value").isNotNull()).withColumn("h", F.xxhash64("value"))
+    candidates = (
+        present.groupBy("h")
+        .agg(F.count_distinct("partition", "offset").alias("positions"))
+        .where(F.col("positions") >= 2)
+        .select("h")
+    )
+    repeated = present.join(candidates, "h", "left_semi")
+    agg = repeated.groupBy("value").agg(
         F.count_distinct("partition", "offset").alias("copies"),
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
         F.max("timestamp").alias("last_timestamp"),
