@@ -135,17 +135,18 @@ def rescore_store_agreement(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_state_summary(
-    spark: SparkSession, base_dir: str, summary: str | None = None, until=None, max_batches: int | None = 1000
+    spark: SparkSession, base_dir: str, summary: str | None = None, until=None, max_batches: int | None = None
 ) -> DataFrame:
     """Per-state summary kept current by merging not-yet-merged store batches, oldest first.
 
     Each merge run takes at most ``max_batches`` pending batches in order
     of their first write and commits one new version of the summary; runs
     repeat until nothing is pending.  ``until`` limits the refresh to
-    batches first written by then, as a scheduled refresh would.  With
-    ``max_batches=None`` one run merges everything pending.  Keep
-    ``max_batches`` modest: the oldest batches are picked with a top-n
-    whose buffer has that many rows per task.
+    batches first written by then, as a scheduled refresh would.  By
+    default one run merges everything pending: each run scans the store
+    to find pending batches, so many small runs would rescan it many
+    times.  ``max_batches`` (kept modest: the oldest are picked with a
+    top-n buffer of that size per task) splits a large backlog into runs.
     """
     path = summary or workspace.fresh_dir(spark, "state-summary")
     store = _store(spark, base_dir)
