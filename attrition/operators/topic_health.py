@@ -264,7 +264,8 @@ def topic_state_values(messages: DataFrame) -> DataFrame:
     string in the same single parse.
     """
     state = F.from_json(R.payload_text("value"), "`State` VARIANT").getField("State")
-    parsed = messages.select("partition", "offset", state.alias("v"))
+    # Flattened through a generator so the filter and projection below read one parse.
+    parsed = messages.select("partition", "offset", F.inline(F.array(F.struct(state.alias("v")))))
     strings = parsed.where(F.schema_of_variant("v") == "STRING").select(
         "partition", "offset", F.col("v").cast("string").alias("state")
     )
