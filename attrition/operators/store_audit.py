@@ -19,14 +19,7 @@ COPY_KEY = ["stream_id", "batch_id", *S.STORED_INPUTS, "churn_prediction", "prob
 STORE_COLUMNS = [f.name for f in S.PREDICTION_SCHEMA.fields]
 
 
-def dedupe_redelivered(store: DataFrame) -> DataFrame:
-    """One document per set of copies: the earliest written, ties to the smallest doc_id.
-
-    A ``min`` over (written_at, doc_id, whole row) per copy key: a hash
-    aggregation with map-side combine, so even a very large set of copies
-    never lands in one task as raw rows.  Values come from the kept row,
-    not from the grouping key, so they are returned unchanged.
-    """
+def _keep_first_write(store: DataFrame) -> DataFrame:
     others = [c for c in STORE_COLUMNS if c not in ("written_at", "doc_id")]
     kept = store.groupBy(*COPY_KEY).agg(
         F.min(F.struct("written_at", "doc_id", *[F.col(c).alias(f"_{c}") for c in others])).alias("k")
@@ -39,6 +32,26 @@ def dedupe_redelivered(store: DataFrame) -> DataFrame:
     )
 
 
+def dedupe_redelivered(store: DataFrame) -> DataFrame:
+    """One document per set of copies: the earliest written, ties to the smallest doc_id.
+
+    Most documents have no copy.  A first pass groups only an 8-byte hash
+    of each document's copy key; documents whose hash is unique cannot
+    have a copy and pass straight through, without their columns being
+    shuffled.  Documents sharing a hash are then grouped by the exact copy
+    key, and a ``min`` over (written_at, doc_id, whole row) keeps the first
+    write: a hash aggregation with map-side combine, so even a very large
+    set of copies never lands in one task as raw rows.  Values come from
+    the kept row, not from the grouping key, so they are returned unchanged.
+    Hash collisions only add candidates, which the exact grouping resolves.
+    """
+    hashed = store.select(*STORE_COLUMNS).withColumn("_h", F.xxhash64(*COPY_KEY))
+    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("_h")
+    singles = hashed.join(shared, "_h", "left_anti").select(*STORE_COLUMNS)
+    candidates = hashed.join(shared, "_h", "left_semi").select(*STORE_COLUMNS)
+    return singles.unionByName(_keep_first_write(candidates))
+
+
 def batch_audit(store: DataFrame) -> DataFrame:
     """Per run and batch: documents, distinct records, first and last write, redelivery flag."""
     per_copy = store.groupBy(*COPY_KEY).agg(
