@@ -53,17 +53,33 @@ def dedupe_redelivered(store: DataFrame) -> DataFrame:
 
 
 def batch_audit(store: DataFrame) -> DataFrame:
-    """Per run and batch: documents, distinct records, first and last write, redelivery flag."""
-    per_copy = store.groupBy(*COPY_KEY).agg(
-        F.count(F.lit(1)).alias("n"), F.min("written_at").alias("lo"), F.max("written_at").alias("hi")
+    """Per run and batch: documents, distinct records, first and last write, redelivery flag.
+
+    Counts and write times come from one aggregation per batch.  Extra
+    copies can only be among documents whose copy-key hash is shared, so
+    only those are grouped by the exact copy key; each set of n copies
+    adds n - 1 extra documents to its batch.
+    """
+    hashed = store.withColumn("_h", F.xxhash64(*COPY_KEY))
+    per_batch = hashed.groupBy("stream_id", "batch_id").agg(
+        F.count(F.lit(1)).alias("documents"),
+        F.min("written_at").alias("first_written_at"),
+        F.max("written_at").alias("last_written_at"),
     )
-    per_batch = per_copy.groupBy("stream_id", "batch_id").agg(
-        F.sum("n").cast("long").alias("documents"),
-        F.count(F.lit(1)).alias("distinct_records"),
-        F.min("lo").alias("first_written_at"),
-        F.max("hi").alias("last_written_at"),
+    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("_h")
+    copies = hashed.join(shared, "_h", "left_semi").groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("n"))
+    extra = copies.groupBy("stream_id", "batch_id").agg(F.sum(F.col("n") - 1).alias("extra"))
+    joined = per_batch.join(extra, ["stream_id", "batch_id"], "left")
+    distinct = (F.col("documents") - F.coalesce(F.col("extra"), F.lit(0))).cast("long")
+    return joined.select(
+        "stream_id",
+        "batch_id",
+        "documents",
+        distinct.alias("distinct_records"),
+        "first_written_at",
+        "last_written_at",
+        (F.col("documents") > distinct).alias("redelivered"),
     )
-    return per_batch.withColumn("redelivered", F.col("documents") > F.col("distinct_records"))
 
 
 def consistency_problem(tolerance: float = 1e-9) -> Column:
