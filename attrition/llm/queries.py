@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import mixing, packing, quality, simhash
+from attrition.llm import chat, inner_products, licenses, lm_scoring, mixing, neighbour_graph, packing, quality, simhash, token_matrices
 from attrition.llm.tables import fold
 from attrition.llm.tokens import read_definition
 from attrition.sources.tables import read_table
@@ -24,6 +24,11 @@ def _quality_model(docs: DataFrame, spark: SparkSession, base_dir: str) -> quali
     return quality.train_quality_model(docs, labels)
 
 
+def format_conversations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every conversation with legal roles, as text for a chat model."""
+    return chat.format_chats(read_table(spark, base_dir, "conversations"))
+
+
 def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quality of every document, from 0 to 1; a fifth of the labels is held out from learning."""
     docs = read_table(spark, base_dir, "documents")
@@ -33,11 +38,39 @@ def score_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def write_token_matrices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All documents as matrices of token ids, 4096 a row."""
+    return token_matrices.token_matrices(read_table(spark, base_dir, "documents"), _word_tokenizer())
+
+
+def find_license_notices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Licence notices in all documents."""
+    return licenses.license_notices(read_table(spark, base_dir, "documents"))
+
+
 def near_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicate_groups(read_table(spark, base_dir, "documents"))
 
 
+def nearest_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """About the 20 nearest embeddings of every twentieth."""
+    return neighbour_graph.nearest_vectors(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def largest_embedding_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Exactly the 5 embeddings with the largest integer inner product with every fiftieth."""
+    return inner_products.largest_products(read_table(spark, base_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def score_likelihood(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log10 probability of every document; a seventh of the documents is held out from learning."""
+    docs = read_table(spark, base_dir, "documents")
+    held_out = fold(F.col("doc_id"), 7) == 2
+    scored = lm_scoring.score_documents(docs, ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), *scored.columns[1:])
+
+
 def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words a weighted mix of all sources takes of every document."""
     return mixing.mix_sizes(read_table(spark, base_dir, "documents"))
