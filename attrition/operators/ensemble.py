@@ -1,12 +1,9 @@
-"""The stored boosted-tree ensemble: load, validate, compile and score.
+"""The stored boosted-tree ensemble: load, validate and score.
 
 The ensemble is stored one row per tree node, in the layout MLlib writes
-for tree models.  It is a small, fixed artifact (20 trees of depth at most
-5), so it is read once on the driver behind a size check, exactly as
-MLlib loads its own models, and compiled into one Spark column
-expression: a nested ``CASE`` per tree and their weighted sum.  Scoring
-therefore runs inside whole-stage code generation on the executors, with
-no Python in the hot path and no shuffle, on tables and streams alike.
+for tree models.  Its structure is checked first; then the node table is
+written as a saved MLlib model and loaded, so that MLlib scores tables and
+streams alike, without Python on the rows and without a shuffle.
 """
 
 from __future__ import annotations
@@ -15,16 +12,15 @@ import json
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.classification import GBTClassificationModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from attrition import schema as S
-
-# Refuse to compile a node table larger than this: a compiled expression of
-# this size is already far beyond any ensemble the scorer is meant to run.
-MAX_MODEL_NODES = 20_000
-
+from attrition.sources import workspace
 
 class ModelMismatch(ValueError):
     """The stored ensemble does not fit the 18-slot feature layout."""
@@ -45,32 +41,11 @@ class Node:
 
 @dataclass(frozen=True)
 class Ensemble:
-    """Trees (node id to node) with their weights, in tree order."""
+    """A checked ensemble, loaded as an MLlib model."""
 
-    tree_ids: tuple[int, ...]
-    trees: tuple[dict[int, Node], ...]
-    weights: tuple[float, ...]
+    model: GBTClassificationModel
     num_features: int
 
-    def margin_column(self, features: list[str] = S.FEATURES) -> Column:
-        """Weighted sum of the trees' leaf values, summed in tree order."""
-        slots = [F.col(c).cast("double") for c in features]
-        total: Column | None = None
-        for nodes, w in zip(self.trees, self.weights):
-            term = F.lit(float(w)) * _tree_column(nodes, 0, slots)
-            total = term if total is None else total + term
-        return total if total is not None else F.lit(0.0)
-
-
-def _tree_column(nodes: dict[int, Node], node_id: int, slots: list[Column]) -> Column:
-    node = nodes[node_id]
-    if node.is_leaf:
-        return F.lit(float(node.prediction))
-    go_left = slots[node.feature] <= F.lit(float(node.threshold))
-    return F.when(go_left, _tree_column(nodes, node.left, slots)).otherwise(
-        _tree_column(nodes, node.right, slots)
-    )
-
 
 def load_ensemble(nodes: DataFrame, trees: DataFrame, num_features: int = S.NUM_FEATURES) -> Ensemble:
     """Read and check the stored ensemble.
@@ -79,9 +54,6 @@ def load_ensemble(nodes: DataFrame, trees: DataFrame, num_features: int = S.NUM_
     feature count differs from ``num_features``, when a split uses a slot
     outside the layout, or when a tree's node structure is broken.
     """
-    n = nodes.count()
-    if n > MAX_MODEL_NODES:
-        raise ValueError(f"model has {n} nodes, more than the {MAX_MODEL_NODES} this scorer compiles")
     node_rows = nodes.select(
         "treeID",
         F.col("nodeData.id").alias("id"),
@@ -115,7 +87,7 @@ def load_ensemble(nodes: DataFrame, trees: DataFrame, num_features: int = S.NUM_
             right=int(r["right"]),
         )
 
-    ids, trees_out, weights = [], [], []
+    weights: dict[int, float] = {}
     for r in tree_rows:
         meta = json.loads(r["metadata"]) if r["metadata"] else {}
         recorded = meta.get("numFeatures")
@@ -125,14 +97,32 @@ def load_ensemble(nodes: DataFrame, trees: DataFrame, num_features: int = S.NUM_
         if 0 not in tree:
             raise ModelMismatch(f"tree {r['treeID']} has no root node")
         _check_reachable(r["treeID"], tree)
-        ids.append(int(r["treeID"]))
-        trees_out.append(tree)
-        weights.append(float(r["weights"]))
-    if not ids:
+        weights[int(r["treeID"])] = float(r["weights"])
+    if not weights:
         raise ModelMismatch("the stored ensemble has no trees")
-    if set(by_tree) - set(ids):
-        raise ModelMismatch(f"nodes of trees {sorted(set(by_tree) - set(ids))} have no tree weight")
-    return Ensemble(tuple(ids), tuple(trees_out), tuple(weights), num_features)
+    if set(by_tree) - set(weights):
+        raise ModelMismatch(f"nodes of trees {sorted(set(by_tree) - set(weights))} have no tree weight")
+    return Ensemble(_as_saved_model(nodes, weights, num_features), num_features)
+
+
+def _as_saved_model(nodes: DataFrame, weights: dict[int, float], num_features: int) -> GBTClassificationModel:
+    """Write checked nodes and weights in the layout of a saved MLlib model, and load it."""
+    spark = nodes.sparkSession
+    path = workspace.fresh_dir(spark, "ensemble")
+
+    def described(kind: str, uid: str, **more: int) -> str:
+        base = {"class": f"org.apache.spark.ml.{kind}", "timestamp": 0, "sparkVersion": spark.version, "uid": uid}
+        return json.dumps({**base, "paramMap": {}, "defaultParamMap": {"impurity": "variance"}, **more})
+
+    whole = described("classification.GBTClassificationModel", "ensemble", numFeatures=num_features, numTrees=len(weights))
+    spark.createDataFrame([(whole,)], "value string").coalesce(1).write.text(f"{path}/metadata")
+    # The loader numbers the trees from 0.
+    place = {tree: i for i, tree in enumerate(sorted(weights))}
+    trees = [(i, described("regression.DecisionTreeRegressionModel", f"tree{i}"), weights[t]) for t, i in place.items()]
+    spark.createDataFrame(trees, "_1 int, _2 string, _3 double").coalesce(1).write.parquet(f"{path}/treesMetadata")
+    numbers = F.create_map(*(F.lit(x) for pair in place.items() for x in pair))
+    nodes.select(F.element_at(numbers, F.col("treeID")).alias("treeID"), "nodeData").write.parquet(f"{path}/data")
+    return GBTClassificationModel.load(path)
 
 
 def _check_reachable(tree_id: int, tree: dict[int, Node]) -> None:
@@ -153,9 +143,13 @@ def score(df: DataFrame, ensemble: Ensemble, features: list[str] = S.FEATURES) -
     """Add ``margin``, ``p1`` (churn probability) and ``predicted`` (1 when margin > 0)."""
     if len(features) != ensemble.num_features:
         raise ModelMismatch(f"{len(features)} feature columns for a {ensemble.num_features}-feature model")
-    margin = ensemble.margin_column(features)
+    # A missing value becomes NaN, which is below no threshold.
+    slots = VectorAssembler(inputCols=features, outputCol="_slots", handleInvalid="keep")
+    model = ensemble.model.copy().setFeaturesCol("_slots").setRawPredictionCol("_raw").setProbabilityCol("").setPredictionCol("")
     return (
-        df.withColumn("margin", margin)
+        model.transform(slots.transform(df))
+        .withColumn("margin", F.get(vector_to_array("_raw"), 1))
+        .drop("_slots", "_raw")
         .withColumn("p1", F.lit(1.0) / (F.lit(1.0) + F.exp(F.lit(-2.0) * F.col("margin"))))
         .withColumn("predicted", F.when(F.col("margin") > 0, F.lit(1)).otherwise(F.lit(0)))
     )
@@ -219,18 +213,18 @@ def _tree_summarizer(num_features: int):
                 ok = ok and child in by_id
                 parents[child] = parents.get(child, 0) + 1
         ok = ok and all(parents.get(i, 0) == (0 if i == 0 else 1) for i in by_id)
-        # Longest path from the root to a leaf, following every definition of a node id;
-        # the level cap stops a walk that a broken node table would send round a cycle.
-        depth, frontier, level = 0, ([0] if 0 in by_id else []), 0
-        while frontier and level <= 64:
-            nxt = []
+        # Longest path from the root to a leaf, following every definition of a node id.  A path
+        # with more steps than there are nodes has come round a cycle.
+        depth, frontier, level = 0, ({0} if 0 in by_id else set()), 0
+        while frontier and level < len(by_id):
+            below = set()
             for i in frontier:
                 for _, l, r, _, _ in by_id.get(i, []):
                     if l < 0:
                         depth = max(depth, level)
                     else:
-                        nxt.extend([l, r])
-            frontier, level = nxt, level + 1
+                        below.update((l, r))
+            frontier, level = below, level + 1
         used = [f for _, l, _, f, _ in rows if l >= 0]
         return pd.DataFrame(
             {

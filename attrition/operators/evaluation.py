@@ -59,10 +59,11 @@ def auc_and_log_loss(scored: DataFrame, buckets: int = 1024) -> DataFrame:
     ranges come from a per-range table of ``buckets`` rows.
     """
     labelled = with_true_class(scored)
+    chance = F.when(F.col("actual") == 1, F.col("p1")).otherwise(F.lit(1.0) - F.col("p1"))
     per_score = labelled.groupBy("p1").agg(
         F.count_if(F.col("actual") == 1).alias("pos"),
         F.count_if(F.col("actual") == 0).alias("neg"),
-        F.sum(F.when(F.col("actual") == 1, -F.log("p1")).otherwise(-F.log(F.lit(1.0) - F.col("p1")))).alias("loss"),
+        F.sum(-F.coalesce(F.log(chance), F.lit(float("-inf")))).alias("loss"),
     )
     bucket = F.least(F.greatest(F.floor(F.col("p1") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
     per_score = per_score.withColumn("bucket", bucket)
@@ -77,14 +78,14 @@ def auc_and_log_loss(scored: DataFrame, buckets: int = 1024) -> DataFrame:
     totals = pairs.agg(
         F.sum("pos").cast("long").alias("positives"),
         F.sum("neg").cast("long").alias("negatives"),
-        F.sum(F.col("pos") * neg_below + 0.5 * F.col("pos") * F.col("neg")).alias("wins"),
+        F.sum(F.col("pos").cast("double") * neg_below + 0.5 * F.col("pos") * F.col("neg")).alias("wins"),
         F.sum("loss").alias("loss"),
     )
     p, n = F.coalesce(F.col("positives"), F.lit(0)), F.coalesce(F.col("negatives"), F.lit(0))
     return totals.select(
         p.alias("positives"),
         n.alias("negatives"),
-        F.when((p > 0) & (n > 0), F.col("wins") / (p * n)).alias("auc"),
+        F.when((p > 0) & (n > 0), F.col("wins") / (p.cast("double") * n)).alias("auc"),
         (F.col("loss") / (p + n)).alias("log_loss"),
     )
 
@@ -147,7 +148,7 @@ def cumulative_gains(scored: DataFrame, bands: int = 10) -> DataFrame:
     down = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, 0)
     everything = Window.partitionBy()
     row_share = F.sum("rows").over(down) / F.sum("rows").over(everything)
-    churner_share = F.sum("churners").over(down) / F.sum("churners").over(everything)
+    churner_share = F.try_divide(F.sum("churners").over(down), F.sum("churners").over(everything))
     return per_band.select(
         "band",
         "rows",
@@ -213,3 +214,15 @@ def top_risk_subscribers_by_state(scored: DataFrame, k: int = 5) -> DataFrame:
         current, "state", [F.col("p1").desc(), F.col("subscriber_id").asc()], k=k, salt_on="subscriber_id"
     )
     return ranked.select("state", F.col("rank").cast("int"), "subscriber_id", "extract_date", "p1")
+
+
+def churn_reasons(scored: DataFrame) -> DataFrame:
+    """Observed churn and mean probability per number of service calls and international plan."""
+    actual = X.label_class("label")
+    cells = scored.groupBy("customer_service_calls", F.col("international_plan").alias("intl_flag")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.coalesce(actual == 1, F.lit(False))).alias("churners"),
+        F.avg(actual.cast("double")).alias("observed_rate"),
+        F.avg("p1").alias("mean_p1"),
+    )
+    return cells

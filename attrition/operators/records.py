@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from attrition import schema as S
 from attrition.functions import expressions as X
@@ -45,6 +46,18 @@ def payload_text(value: Column | str = "value") -> Column:
     return c.cast("string")
 
 
+def parse_object(text: Column, kind: T.DataType) -> Column:
+    """Parse text that is exactly one JSON object into ``kind``, a struct or map type; anything else gives null.
+
+    The text is read as the content of an array, so a second object or other
+    text after the first makes it more than one element, or unreadable.
+    """
+    valid = F.when(F.is_valid_utf8(text), text)
+    read = F.from_json(F.concat(F.lit("["), valid, F.lit("]")), T.ArrayType(kind), {"allowSingleQuotes": "false"})
+    # The lambda reads one parse twice; repeating the parse itself would double its cost.
+    return F.get(F.transform(F.array(read), lambda found: F.when(F.size(found) == 1, F.get(found, 0))), 0)
+
+
 def json_decode(messages: DataFrame, schema=S.WIRE_SCHEMA, value: str = "value", into: str = "record") -> DataFrame:
     """Parse each payload (bytes read as UTF-8) into struct column ``into`` with a fixed schema.
 
@@ -52,7 +65,7 @@ def json_decode(messages: DataFrame, schema=S.WIRE_SCHEMA, value: str = "value",
     fraction or beyond 32 bits gives null; unknown keys are ignored; an
     unparseable, empty or non-object payload gives nulls.
     """
-    return messages.withColumn(into, F.from_json(payload_text(value), schema))
+    return messages.withColumn(into, parse_object(payload_text(value), schema))
 
 
 def struct_flatten(df: DataFrame, column: str, keep: tuple[str, ...] | None = None) -> DataFrame:

@@ -55,3 +55,32 @@ def at_risk_without_reservation(reservations: DataFrame, current: DataFrame) ->
     at_risk = current.where(F.col("margin") > 0).select("subscriber_id", "state", "extract_date", "p1")
     reserving = reservations.where(F.col("subscriber_id").isNotNull()).select("subscriber_id").distinct()
     return at_risk.join(reserving, "subscriber_id", "left_anti")
+
+
+def follow_up_outcome(reservations: DataFrame, scored: DataFrame, extract: DataFrame) -> DataFrame:
+    """For each reservation of a subscriber at risk that day, whether a later extract month shows churn.
+
+    ``scored`` holds the scored rows of ``extract``.  The row in force is the
+    latest one up to the day of the reservation, ties to the higher
+    probability; later months count whether complete or not.
+    """
+    made = reservations.where(F.col("subscriber_id").isNotNull()).select(
+        "reservation_id", "subscriber_id", "status", X.utc_date("reserved_at").alias("day")
+    )
+    in_force = (
+        made.join(scored.select("subscriber_id", "extract_date", "p1", "margin"), "subscriber_id")
+        .where("extract_date <= day")
+        .groupBy("reservation_id", "subscriber_id", "status", "day")
+        .agg(F.max(F.struct("extract_date", "p1", "margin")).alias("row"))
+        .where("row.margin > 0")
+    )
+    outcomes = extract.select(
+        F.col("subscriber_id").alias("who"),
+        F.col("extract_date").alias("month"),
+        (X.label_class(X.normalize_label("churn")) == 1).alias("left"),
+    ).where(F.col("left").isNotNull())
+    return (
+        in_force.join(outcomes, (F.col("subscriber_id") == F.col("who")) & (F.col("month") > F.col("day")), "left")
+        .groupBy("reservation_id", "subscriber_id", "status", F.col("row.p1").alias("p1"))
+        .agg(F.max("left").alias("churned"), F.min(F.when(F.col("left"), F.col("month"))).alias("churn_date"))
+    )

@@ -2,10 +2,9 @@
 
 Both merges are idempotent and commutative: the subscriber snapshot
 keeps, per subscriber, the greatest row by (extract month, valid day
-minutes, day minutes), and the state summary adds per-batch sums whose
-batches are listed in the table's ledger.  Re-merging a unit already in
-the ledger is skipped; merging an older month after a newer one cannot
-overwrite the newer row.
+minutes, day minutes), and the state summary keeps sums per batch.  The
+table's ledger lists what each merged month or batch held; an unchanged one
+is skipped, and one that rows were added to is merged anew.
 """
 
 from __future__ import annotations
@@ -36,18 +35,19 @@ def merge_subscriber_rows(snapshot: DataFrame | None, rows: DataFrame) -> DataFr
 
 
 def merge_extract_months(extract: DataFrame, path: str) -> int:
-    """Merge every extract month not yet in the snapshot's ledger; returns how many were new.
+    """Merge every extract month that is new or has changed; returns how many were.
 
-    The merge keeps the greatest row per subscriber by month, so merging
-    the pending months together in one pass gives the same table as
-    merging them one by one in date order, with one shuffle instead of
-    one per month.  A month already in the ledger is skipped entirely.
+    The merge keeps the greatest row per subscriber by month, so months may be
+    merged together, in any order and again: a corrected row that lands later
+    changes its month's count or digest, and the whole month is merged anew.
     """
     spark = extract.sparkSession
     current = snapshots.latest(spark, path)
-    months = extract.select("extract_date").distinct()
+    months = extract.groupBy("extract_date").agg(
+        F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*extract.columns)).alias("digest")
+    )
     if current is not None:
-        months = months.join(current.ledger, "extract_date", "left_anti")
+        months = months.join(current.ledger, ["extract_date", "rows", "digest"], "left_anti")
     months = months.persist()
     try:
         n = months.count()
@@ -55,13 +55,18 @@ def merge_extract_months(extract: DataFrame, path: str) -> int:
             return 0
         rows = XT.one_row_per_month(extract.join(months, "extract_date", "left_semi"))
         table = merge_subscriber_rows(None if current is None else current.table, rows)
-        ledger = months if current is None else current.ledger.unionByName(months)
+        ledger = months if current is None else _replaced(current.ledger, months, ["extract_date"])
         snapshots.commit(path, 0 if current is None else current.number + 1, table, ledger)
         return n
     finally:
         months.unpersist()
 
 
+def _replaced(old: DataFrame, new: DataFrame, key: list[str]) -> DataFrame:
+    """``old`` with the rows of every key in ``new`` replaced by those of ``new``."""
+    return old.join(new.select(*key).distinct(), key, "left_anti").unionByName(new)
+
+
 def read_subscriber_snapshot(spark: SparkSession, path: str) -> DataFrame:
     v = snapshots.latest(spark, path)
     if v is None:
@@ -77,25 +82,28 @@ BATCH_KEY = ["stream_id", "batch_id"]
 def pending_batches(
     store: DataFrame, ledger: DataFrame | None, until=None, max_batches: int | None = None
 ) -> DataFrame:
-    """Store batches not yet merged, oldest first write first.
+    """Store batches that are new or have grown since they were merged, oldest first write first.
 
     ``until`` keeps only batches first written by then; ``max_batches``
     keeps only the oldest that many (a distributed top-n, never a sort of
     all batches in one task).
     """
-    batches = store.groupBy(*BATCH_KEY).agg(F.min("written_at").alias("first_written_at"))
+    batches = store.groupBy(*BATCH_KEY).agg(
+        F.min("written_at").alias("first_written_at"),
+        F.count(F.lit(1)).alias("landed"),
+        F.max("written_at").alias("last_written_at"),
+    )
     if until is not None:
         batches = batches.where(F.col("first_written_at") <= F.lit(until))
     if ledger is not None:
-        batches = batches.join(ledger.select(*BATCH_KEY), BATCH_KEY, "left_anti")
+        batches = batches.join(ledger, [*BATCH_KEY, "landed", "last_written_at"], "left_anti")
     if max_batches is not None:
         batches = batches.orderBy("first_written_at", *BATCH_KEY).limit(max_batches)
     return batches
 
 
-def _add_summaries(old: DataFrame | None, delta: DataFrame) -> DataFrame:
-    union = delta if old is None else old.unionByName(delta)
-    return union.groupBy("state").agg(
+def _add_up(per_batch: DataFrame) -> DataFrame:
+    return per_batch.groupBy("state").agg(
         F.sum("documents").cast("long").alias("documents"),
         F.sum("churn_count").cast("long").alias("churn_count"),
         F.sum("day_minutes_sum").alias("day_minutes_sum"),
@@ -109,21 +117,24 @@ def merge_store_batches(
 ) -> int:
     """Merge pending store batches (first written by ``until``, at most ``max_batches``) into the summary.
 
-    Pending batches are found with an anti join against the ledger, so a
-    batch already merged is never added again, and a restarted merge
-    continues with what is left.  Returns the number of batches merged.
+    Pending batches are found with an anti join against the ledger, so an
+    unchanged batch is never read again, the sums of one that has grown are
+    replaced, and a restarted merge continues with what is left.  Returns the number of batches merged.
     """
     current = snapshots.latest(spark, path)
     ledger = None if current is None else current.ledger
-    pending = pending_batches(store, ledger, until, max_batches).select(*BATCH_KEY).persist()
+    pending = pending_batches(store, ledger, until, max_batches).select(*BATCH_KEY, "landed", "last_written_at").persist()
     try:
         n = pending.count()
         if n == 0:
             return 0
         batch_rows = store.join(pending, BATCH_KEY, "left_semi")
         delta = SA.state_summary_delta(batch_rows)
-        table = _add_summaries(None if current is None else current.table, delta)
-        ledger = pending if current is None else current.ledger.unionByName(pending)
+        if current is None:
+            table, ledger = delta, pending
+        else:
+            kept = current.table.join(pending.select(*BATCH_KEY), BATCH_KEY, "left_anti")
+            table, ledger = kept.unionByName(delta), _replaced(current.ledger, pending, BATCH_KEY)
         snapshots.commit(path, 0 if current is None else current.number + 1, table, ledger)
         return n
     finally:
@@ -138,4 +149,4 @@ def read_state_summary(spark: SparkSession, path: str) -> DataFrame:
             "state string, documents bigint, churn_count bigint, day_minutes_sum double, "
             "day_minutes_n bigint, last_batch_written_at timestamp",
         )
-    return v.table
+    return _add_up(v.table)

@@ -35,51 +35,25 @@ def _keep_first_write(store: DataFrame) -> DataFrame:
 def dedupe_redelivered(store: DataFrame) -> DataFrame:
     """One document per set of copies: the earliest written, ties to the smallest doc_id.
 
-    Most documents have no copy.  A first pass groups only an 8-byte hash
-    of each document's copy key; documents whose hash is unique cannot
-    have a copy and pass straight through, without their columns being
-    shuffled.  Documents sharing a hash are then grouped by the exact copy
-    key, and a ``min`` over (written_at, doc_id, whole row) keeps the first
-    write: a hash aggregation with map-side combine, so even a very large
-    set of copies never lands in one task as raw rows.  Values come from
-    the kept row, not from the grouping key, so they are returned unchanged.
-    Hash collisions only add candidates, which the exact grouping resolves.
+    One aggregation with map-side combine, so even a very large set of copies
+    never lands in one task as raw rows.  Values come from the kept row, not
+    from the grouping key, so they are returned unchanged.
     """
-    hashed = store.select(*STORE_COLUMNS).withColumn("_h", F.xxhash64(*COPY_KEY))
-    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("_h")
-    singles = hashed.join(shared, "_h", "left_anti").select(*STORE_COLUMNS)
-    candidates = hashed.join(shared, "_h", "left_semi").select(*STORE_COLUMNS)
-    return singles.unionByName(_keep_first_write(candidates))
+    return _keep_first_write(store)
 
 
 def batch_audit(store: DataFrame) -> DataFrame:
-    """Per run and batch: documents, distinct records, first and last write, redelivery flag.
-
-    Counts and write times come from one aggregation per batch.  Extra
-    copies can only be among documents whose copy-key hash is shared, so
-    only those are grouped by the exact copy key; each set of n copies
-    adds n - 1 extra documents to its batch.
-    """
-    hashed = store.withColumn("_h", F.xxhash64(*COPY_KEY))
-    per_batch = hashed.groupBy("stream_id", "batch_id").agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.min("written_at").alias("first_written_at"),
-        F.max("written_at").alias("last_written_at"),
+    """Per run and batch: documents, distinct records, first and last write, redelivery flag."""
+    copies = store.groupBy(*COPY_KEY).agg(
+        F.count(F.lit(1)).alias("n"), F.min("written_at").alias("first"), F.max("written_at").alias("last")
     )
-    shared = hashed.groupBy("_h").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2).select("_h")
-    copies = hashed.join(shared, "_h", "left_semi").groupBy(*COPY_KEY).agg(F.count(F.lit(1)).alias("n"))
-    extra = copies.groupBy("stream_id", "batch_id").agg(F.sum(F.col("n") - 1).alias("extra"))
-    joined = per_batch.join(extra, ["stream_id", "batch_id"], "left")
-    distinct = (F.col("documents") - F.coalesce(F.col("extra"), F.lit(0))).cast("long")
-    return joined.select(
-        "stream_id",
-        "batch_id",
-        "documents",
-        distinct.alias("distinct_records"),
-        "first_written_at",
-        "last_written_at",
-        (F.col("documents") > distinct).alias("redelivered"),
+    per_batch = copies.groupBy("stream_id", "batch_id").agg(
+        F.sum("n").alias("documents"),
+        F.count(F.lit(1)).alias("distinct_records"),
+        F.min("first").alias("first_written_at"),
+        F.max("last").alias("last_written_at"),
     )
+    return per_batch.withColumn("redelivered", F.col("documents") > F.col("distinct_records"))
 
 
 def consistency_problem(tolerance: float = 1e-9) -> Column:
@@ -137,10 +111,10 @@ def rescore_agreement(store: DataFrame, ensemble: E.Ensemble) -> DataFrame:
 
 
 def state_summary_delta(batches: DataFrame) -> DataFrame:
-    """Per-state contribution of a set of stored batches, copies counted once."""
+    """Per batch and state, the contribution of stored batches, copies counted once."""
     distinct = batches.groupBy(*COPY_KEY).agg(F.max("written_at").alias("written_at"))
     minutes = F.col("total_day_minutes").cast("double")
-    return distinct.groupBy("state").agg(
+    return distinct.groupBy("stream_id", "batch_id", "state").agg(
         F.count(F.lit(1)).alias("documents"),
         F.count_if(F.col("churn_prediction") == "True").alias("churn_count"),
         F.sum(minutes).alias("day_minutes_sum"),

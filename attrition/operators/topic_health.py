@@ -29,7 +29,7 @@ def _block(offset: Column, block_size: int) -> Column:
 
 def _raw_fields(value: str = "value") -> Column:
     """The payload as a map of raw field texts; null when it is not one JSON object."""
-    return F.from_json(R.payload_text(value), _TEXT_SCHEMA)
+    return R.parse_object(R.payload_text(value), _TEXT_SCHEMA)
 
 
 def _with_raw_fields(df: DataFrame) -> DataFrame:
@@ -72,7 +72,7 @@ def decode_quality(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "incomplete",
-        F.inline(F.array(F.struct(F.from_json(text, _TEXT_SCHEMA).alias("raw")))),
+        F.inline(F.array(F.struct(R.parse_object(text, _TEXT_SCHEMA).alias("raw")))),
     )
     flagged = parsed.select(
         "partition",
@@ -150,7 +150,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
         .when(_any_of(null), _first_field(null))
     )
     rejected = status.select(
-        "partition", "offset", reason.alias("reason"), field.alias("field"), R.payload_text("value").alias("value")
+        "partition", "offset", reason.alias("reason"), field.alias("field"), F.make_valid_utf8(R.payload_text("value")).alias("value")
     )
     return R.distinct_positions(rejected)
 
@@ -158,23 +158,10 @@ def quarantine(messages: DataFrame) -> DataFrame:
 def payload_retries(messages: DataFrame) -> DataFrame:
     """Payloads stored at two or more distinct topic positions.
 
-    A first pass groups only an 8-byte hash of each payload with its
-    position, so the shuffle carries (hash, partition, offset) rather than
-    whole payloads.  Hashes seen at two or more positions are candidates;
-    only candidate rows are then grouped by their actual bytes, which makes
-    the answer exact whatever the hash collisions.  Counting distinct
-    positions plans as partial aggregations, so a payload repeated millions
-    of times is combined map-side.
+    Positions are counted in partial aggregations, so a payload repeated
+    millions of times is combined before it is shuffled.
     """
-    present = messages.where(F.col("value").isNotNull()).withColumn("h", F.xxhash64("value"))
-    candidates = (
-        present.groupBy("h")
-        .agg(F.count_distinct("partition", "offset").alias("positions"))
-        .where(F.col("positions") >= 2)
-        .select("h")
-    )
-    repeated = present.join(candidates, "h", "left_semi")
-    agg = repeated.groupBy("value").agg(
+    agg = messages.where(F.col("value").isNotNull()).groupBy("value").agg(
         F.count_distinct("partition", "offset").alias("copies"),
         F.min(F.struct("timestamp", "partition", "offset")).alias("first"),
         F.max("timestamp").alias("last_timestamp"),
@@ -263,7 +250,7 @@ def topic_state_values(messages: DataFrame) -> DataFrame:
     token, so a number, boolean, null or nested value is told apart from a
     string in the same single parse.
     """
-    state = F.from_json(R.payload_text("value"), "`State` VARIANT").getField("State")
+    state = R.parse_object(R.payload_text("value"), T.StructType().add("State", T.VariantType())).getField("State")
     # Flattened through a generator so the filter and projection below read one parse.
     parsed = messages.select("partition", "offset", F.inline(F.array(F.struct(state.alias("v")))))
     strings = parsed.where(F.schema_of_variant("v") == "STRING").select(

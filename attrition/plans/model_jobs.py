@@ -125,3 +125,13 @@ def score_extract_with_trained_model(spark: SparkSession, base_dir: str, model_d
         "p1",
         F.when(F.col("p1") > 0.5, F.lit("True")).otherwise(F.lit("False")).alias("churn_prediction"),
     )
+
+
+def churn_reasons_by_service_calls_and_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Observed and predicted churn for the two strongest drivers together."""
+    return EV.churn_reasons(scored_extract(spark, base_dir))
+
+
+def reservation_follow_up_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether subscribers at risk who made a reservation churned afterwards."""
+    return RS.follow_up_outcome(tables.reservations(spark, base_dir), scored_extract(spark, base_dir), tables.extract(spark, base_dir))

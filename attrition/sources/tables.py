@@ -33,30 +33,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base_dir, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a narrow scan over the session's cores before per-row heavy work.
-
-    A scan has one task per file split; a small landed file (one row
-    group) gives one or two.  Parsing every payload in those few tasks
-    would leave the other cores idle, so such a scan is round-robined
-    across ``defaultParallelism`` partitions.  A large input already has
-    at least that many splits and is returned unchanged.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
-
-
 def messages(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "usage_messages")
 
 
-def messages_to_parse(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The landed topic for jobs that parse every payload: spread when the scan is narrow."""
-    return spread(messages(spark, base_dir))
-
-
 def extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "subscriber_usage")
 

@@ -8,6 +8,7 @@ picks a machine-local folder by itself.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,16 +17,22 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder of this session (``spark.checkpoint.dir``)."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set: jobs that write tables or checkpoints "
-            "need a shared folder that every executor can reach"
-        )
-    return root.rstrip("/")
+    """The shared work folder of this session (``spark.checkpoint.dir``).
+
+    Where that is not set, a folder on the cluster's default file system is
+    used.  If that file system is local to each machine, only a session that
+    runs on one machine gets a temporary folder.
+    """
+    root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if root:
+        return root.rstrip("/")
+    default = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.get(spark.sparkContext._jsc.hadoopConfiguration())
+    if default.getScheme() != "file":
+        return f"{default.getHomeDirectory()}/attrition-work"
+    master = spark.sparkContext.master
+    if master == "local" or master.startswith("local["):
+        return f"{tempfile.gettempdir()}/attrition-work"
+    raise RuntimeError(f"{CHECKPOINT_CONF} is not set, and the default file system is not shared by all executors")
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from attrition import schema as S
@@ -101,11 +102,10 @@ def prediction_totals(messages: DataFrame, ensemble: E.Ensemble, horizon: str |
     """
     distinct = scorer.deduplicate_positions(messages.select("partition", "offset", "timestamp", "value"), horizon)
     decoded = R.decode_records(distinct)
-    cleaned = R.encode_plans(decoded)
+    scored = E.score(R.encode_plans(decoded), ensemble)
     complete = R.complete_condition(S.RECORD_COLUMNS)
-    margin = ensemble.margin_column()
-    cls = F.when(complete, F.when(margin > 0, F.lit("True")).otherwise(F.lit("False")))
-    flagged = cleaned.select(cls.alias("cls"))
+    cls = F.when(complete, F.when(F.col("margin") > 0, F.lit("True")).otherwise(F.lit("False")))
+    flagged = scored.select(cls.alias("cls"))
     return flagged.agg(
         F.count(F.lit(1)).alias("messages"),
         F.count_if(F.col("cls").isNull()).alias("dropped"),
@@ -120,15 +120,16 @@ def hourly_churn_share(scored: DataFrame) -> DataFrame:
     )
 
 
-def rolling_day_churn_share(scored: DataFrame) -> DataFrame:
-    """Scored and churners per 24-hour window sliding by one hour (windows end on whole hours)."""
-    return scored.groupBy(F.window("timestamp", "24 hours", "1 hour")).agg(
-        F.count(F.lit(1)).alias("scored"), F.count_if(F.col("churn_prediction") == "True").alias("churners")
+def rolling_day_churn_share(hourly: DataFrame) -> DataFrame:
+    """``window_end``, ``scored`` and ``churners`` of the 24 hours before each whole hour, from counts per ``hour``."""
+    ends = F.sequence(F.col("hour") + F.expr("interval 1 hour"), F.col("hour") + F.expr("interval 24 hours"), F.expr("interval 1 hour"))
+    return hourly.select(F.explode(ends).alias("window_end"), "scored", "churners").groupBy("window_end").agg(
+        F.sum("scored").alias("scored"), F.sum("churners").alias("churners")
     )
 
 
 def distinct_message_states(messages: DataFrame, horizon: str | None = None) -> DataFrame:
     """Decoded ``State`` text (null included) of each distinct topic position."""
     distinct = scorer.deduplicate_positions(messages.select("partition", "offset", "timestamp", "value"), horizon)
-    state = F.from_json(R.payload_text("value"), "`State` STRING").getField("State")
+    state = R.parse_object(R.payload_text("value"), T.StructType().add("State", T.StringType())).getField("State")
     return distinct.select(state.alias("state"))
