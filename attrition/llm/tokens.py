@@ -26,6 +26,7 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.known: dict[bytes, bytes] = {}
+        self.earlier: dict[bytes, bytes] = {}
         apart = self._ids("One") + self._ids("two,") + self._ids("3")
         if self._ids("One two,\n\t 3 ") != apart:
             raise ValueError("this tokenizer's ids depend on white space between words")
@@ -46,9 +47,13 @@ class WordTokenizer:
     def encode(self, texts: Iterable[bytes | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each UTF-8 text; none for a null text."""
         if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
+            # Words still in use move on from the earlier ones; the rest is forgotten.
+            self.earlier, self.known = self.known, {}
         split = [(t or b"").split() for t in texts]
-        self._learn(list({w for words in split for w in words}.difference(self.known)))
+        missing = set().union(*split).difference(self.known)
+        found = {w: self.earlier[w] for w in missing if w in self.earlier}
+        self.known.update(found)
+        self._learn(list(missing.difference(found)))
         get = self.known.__getitem__
         return [b"".join(map(get, words)) for words in split]
 
