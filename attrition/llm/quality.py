@@ -89,42 +89,48 @@ def fit(
     labels: np.ndarray,
     metadata_columns: int = 0,
     rank: int = 8,
-    epochs: int = 12,
+    updates: int = 600,
     rate: float = 0.1,
     decay: float = 1e-5,
     batch: int = 128,
     seed: int = 7,
 ) -> FactorisationMachine:
-    """Fit by AdaGrad on the logistic loss."""
+    """Fit by AdaGrad on the logistic loss, in which both labels weigh the same however rare one is.
+
+    The number of updates is fixed, so that few rows are gone through more often.
+    """
+    share = float(labels.mean()) if len(labels) else 0.5
+    weight = np.where(labels == 1, 0.5 / share, 0.5 / (1 - share)) if 0 < share < 1 else np.ones(len(labels))
     random = np.random.default_rng(seed)
     size = WORD_BUCKETS + BINS * (STATISTICS + metadata_columns)
     model = FactorisationMachine(0.0, np.zeros(size, np.float32), random.normal(0, 0.05, (size, rank)).astype(np.float32))
     grown_w, grown_v, grown_b = np.full(size, 1e-2, np.float32), np.full((size, rank), 1e-2, np.float32), 1e-2
-    for _ in range(epochs):
-        order = random.permutation(len(rows))
-        for at in range(0, len(order), batch):
-            chosen = order[at : at + batch]
-            lengths = np.array([len(rows[i][0]) for i in chosen])
-            starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
-            index = np.concatenate([rows[i][0] for i in chosen])
-            value = np.concatenate([rows[i][1] for i in chosen]).astype(np.float32)
-            error = _sigmoid(model.margin(index, value, starts)) - labels[chosen]
-            scaled = model.vectors[index] * value[:, None]
-            total = np.add.reduceat(scaled, starts)
-            each = (np.repeat(error, lengths) * value).astype(np.float32)
-            slope = each[:, None] * (np.repeat(total, lengths, axis=0) - scaled)
-            used, back = np.unique(index, return_inverse=True)
-            by = np.argsort(back, kind="stable")
-            first = np.concatenate([[0], np.flatnonzero(np.diff(back[by])) + 1])
-            slope_w = np.add.reduceat(each[by], first) / len(chosen) + decay * model.weights[used]
-            slope_v = np.add.reduceat(slope[by], first) / len(chosen) + decay * model.vectors[used]
-            slope_b = float(error.mean())
-            grown_w[used] += slope_w**2
-            grown_v[used] += slope_v**2
-            grown_b += slope_b**2
-            model.weights[used] -= rate * slope_w / np.sqrt(grown_w[used])
-            model.vectors[used] -= rate * slope_v / np.sqrt(grown_v[used])
-            model.bias -= rate * slope_b / grown_b**0.5
+    order = np.zeros(0, np.int64)
+    for _ in range(updates if rows else 0):
+        if not len(order):
+            order = random.permutation(len(rows))
+        chosen, order = order[:batch], order[batch:]
+        lengths = np.array([len(rows[i][0]) for i in chosen])
+        starts = np.concatenate([[0], np.cumsum(lengths)[:-1]])
+        index = np.concatenate([rows[i][0] for i in chosen])
+        value = np.concatenate([rows[i][1] for i in chosen]).astype(np.float32)
+        error = (_sigmoid(model.margin(index, value, starts)) - labels[chosen]) * weight[chosen]
+        scaled = model.vectors[index] * value[:, None]
+        total = np.add.reduceat(scaled, starts)
+        each = (np.repeat(error, lengths) * value).astype(np.float32)
+        slope = each[:, None] * (np.repeat(total, lengths, axis=0) - scaled)
+        used, back = np.unique(index, return_inverse=True)
+        by = np.argsort(back, kind="stable")
+        first = np.concatenate([[0], np.flatnonzero(np.diff(back[by])) + 1])
+        slope_w = np.add.reduceat(each[by], first) / len(chosen) + decay * model.weights[used]
+        slope_v = np.add.reduceat(slope[by], first) / len(chosen) + decay * model.vectors[used]
+        slope_b = float(error.mean())
+        grown_w[used] += slope_w**2
+        grown_v[used] += slope_v**2
+        grown_b += slope_b**2
+        model.weights[used] -= rate * slope_w / np.sqrt(grown_w[used])
+        model.vectors[used] -= rate * slope_v / np.sqrt(grown_v[used])
+        model.bias -= rate * slope_b / grown_b**0.5
     return model
 
 

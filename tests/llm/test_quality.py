@@ -25,7 +25,7 @@ def test_held_out_documents_are_told_apart(spark, sf001):
     rows = scored.select("score", "quality").toPandas()
     good, bad = rows[rows.quality == 1].score.to_numpy(), rows[rows.quality == 0].score.to_numpy()
     assert (good[:, None] > bad[None, :]).mean() > 0.97
-    assert (good >= 0.3).mean() > 0.97
+    assert (good >= 0.3).mean() > 0.97 and (bad < 0.3).mean() > 0.8
 
 
 def test_odd_rows_get_a_score(spark):
