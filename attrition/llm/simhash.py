@@ -11,6 +11,10 @@ searching every code in every shard's tree would grow with the square of the
 corpus.  So the 64 bits are cut into ``radius + 2`` blocks: codes within the
 radius agree in at least two whole blocks, and every code is sent to the shard
 of each pair of its block values.  A tree per shard then finds every link.
+
+Very many codes that lie close together would crowd a few shards.  The codes
+of a crowded shard are dealt anew by finer blocks, of which more must agree, so
+that few different codes can meet in one shard.
 """
 
 from __future__ import annotations
@@ -29,6 +33,8 @@ from attrition.llm.tables import free_name, materialize
 
 SEED = 42
 _SLICE = 4096
+#: Blocks that must agree to meet in a shard, and in one that parts a crowded shard.
+_COARSE, _FINE = 2, 7
 
 
 def simhash(text: bytes | None, shingle: int) -> int:
@@ -97,18 +103,24 @@ class BKTree:
         return first
 
 
-def _shard_keys(code: Column, radius: int) -> Column:
-    """One key for each pair of blocks: which pair it is, and the bits of both."""
-    blocks = radius + 2
+def _shards(codes: DataFrame, radius: int, agree: int) -> DataFrame:
+    """``shard`` and ``code``: one row for each choice of ``agree`` blocks, with a key of the bits in them.
+
+    Of ``radius + agree`` blocks, codes within the radius have at least ``agree`` in common.
+    """
+    blocks = radius + agree
     edges = [64 * i // blocks for i in range(blocks + 1)]
-    bits = [F.shiftrightunsigned(code, a).bitwiseAND((1 << (b - a)) - 1) for a, b in zip(edges, edges[1:])]
-    return F.array(*(F.xxhash64(F.lit(n), x, y) for n, (x, y) in enumerate(combinations(bits, 2))))
+    masks = [sum((1 << b) - (1 << a) for a, b in chosen) for chosen in combinations(list(zip(edges, edges[1:])), agree)]
+    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    keys = F.transform(F.array(*map(F.lit, signed)), lambda mask: F.xxhash64(mask, F.col("code").bitwiseAND(mask)))
+    return codes.select(F.explode(keys).alias("shard"), "code")
 
 
-def linked_codes(codes: DataFrame, radius: int) -> DataFrame:
+def linked_codes(codes: DataFrame, radius: int, crowd: int = 20_000) -> DataFrame:
     """Links ``a``, ``b`` that connect all distinct ``code`` values within ``radius`` bits (under 31) of each other.
 
     Only enough links to hold each group together are returned, not all pairs.
+    Shards of more than ``crowd`` codes are parted by finer blocks.
     """
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -118,7 +130,10 @@ def linked_codes(codes: DataFrame, radius: int) -> DataFrame:
             if len(rest):
                 yield pd.DataFrame({"a": shard[rest].view(np.int64), "b": shard[of[rest]].view(np.int64)})
 
-    shards = codes.select(F.explode(_shard_keys(F.col("code"), radius)).alias("shard"), "code")
+    coarse = _shards(codes, radius, _COARSE)
+    crowded = materialize(coarse.groupBy("shard").count().where(F.col("count") > crowd).select("shard"), "crowded-shards")
+    close = coarse.join(crowded, "shard", "left_semi").select("code").distinct()
+    shards = coarse.join(crowded, "shard", "left_anti").unionAll(_shards(close, radius, _FINE))
     return shards.repartition("shard").sortWithinPartitions("shard").mapInPandas(search, "a long, b long").distinct()
 
 
