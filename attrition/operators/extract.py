@@ -157,7 +157,8 @@ def extract_column_profile(extract: DataFrame) -> DataFrame:
 
     The table is turned into (column, value-as-text) pairs and counted
     twice: per distinct value, then per column.  Each level is a partial
-    aggregation, so a column with few values never moves raw rows.
+    aggregation, so a column with few values never moves raw rows.  Every
+    column has a row, also when the extract is empty.
     """
     float_cols = set(S.FLOAT_COLUMNS)
     pairs = F.array(
@@ -175,7 +176,11 @@ def extract_column_profile(extract: DataFrame) -> DataFrame:
         .groupBy("column_name", "v", "is_nan")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    per_column = per_value.groupBy("column_name").agg(
+    names = F.explode(F.array(*[F.lit(c) for c in extract.columns])).alias("column_name")
+    no_rows = extract.sparkSession.range(1).select(
+        names, F.lit(None).cast("string").alias("v"), F.lit(False).alias("is_nan"), F.lit(0).cast("long").alias("n")
+    )
+    per_column = per_value.unionByName(no_rows).groupBy("column_name").agg(
         F.sum("n").alias("total_rows"),
         F.sum(F.when(F.col("v").isNull(), F.col("n")).otherwise(0)).alias("null_count"),
         F.sum(F.when(F.col("is_nan"), F.col("n")).otherwise(0)).alias("nan_count"),

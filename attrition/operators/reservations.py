@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition.functions import expressions as X
@@ -14,15 +14,28 @@ def normalize_channel(c: str = "channel"):
 
 
 def counts_by_state_channel(reservations: DataFrame) -> DataFrame:
-    """Reservations and cancellations per (state, channel), per state, and overall (a rollup)."""
-    rows = reservations.select("state", normalize_channel().alias("channel"), "status")
-    rolled = rows.rollup("state", "channel").agg(
-        F.grouping_id("state", "channel").alias("gid"),
-        F.count(F.lit(1)).alias("reservations"),
-        F.count_if(F.col("status") == "cancelled").alias("cancelled"),
+    """Reservations and cancellations per (state, channel), per state, and overall.
+
+    Rows are counted once per state and channel; the coarser levels add up
+    those counts.  The overall row is there for an empty collection too.
+    """
+    counts = reservations.groupBy("state", normalize_channel().alias("channel")).agg(
+        F.count(F.lit(1)).alias("reservations"), F.count_if(F.col("status") == "cancelled").alias("cancelled")
+    )
+
+    def total(column: str) -> Column:
+        return F.coalesce(F.sum(column), F.lit(0)).alias(column)
+
+    sums = [total("reservations"), total("cancelled")]
+    nothing = F.lit(None).cast("string")
+    columns = ["state", "channel", "reservations", "cancelled"]
+    per_state = counts.groupBy("state").agg(*sums).withColumn("channel", nothing)
+    overall = counts.agg(*sums).withColumns({"state": nothing, "channel": nothing})
+    return (
+        counts.select(F.lit("state_channel").alias("level"), *columns)
+        .unionAll(per_state.select(F.lit("state"), *columns))
+        .unionAll(overall.select(F.lit("all"), *columns))
     )
-    level = F.when(F.col("gid") == 0, "state_channel").when(F.col("gid") == 1, "state").otherwise("all")
-    return rolled.select(level.alias("level"), "state", "channel", "reservations", "cancelled")
 
 
 def by_month_status(reservations: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from attrition import schema as S
 from attrition.operators import ensemble as E
+from attrition.operators import extract as XT
 from attrition.operators import records as R
+from attrition.operators import reservations as RV
 from attrition.operators import snapshot_merge as SM
 from attrition.plans import model_jobs, stream_jobs
 from attrition.plans.topic_jobs import load_ensemble
@@ -102,6 +104,15 @@ def test_a_deep_tree_and_a_tree_with_a_cycle(spark, sf001):
         E.load_ensemble(*_tree(spark, sf001, [(0, 0, 0)]))
 
 
+def test_reports_of_empty_tables_keep_their_fixed_rows(spark, sf001):
+    extract = tables.extract(spark, sf001)
+    profile = XT.extract_column_profile(extract.limit(0)).collect()
+    assert sorted(r["column_name"] for r in profile) == sorted(extract.columns)
+    assert {tuple(r)[1:] for r in profile} == {(0, 0, 0, 0)}
+    counts = RV.counts_by_state_channel(tables.reservations(spark, sf001).limit(0))
+    assert [tuple(r) for r in counts.collect()] == [("all", None, None, 0, 0)]
+
+
 def test_follow_up_and_reasons_agree_with_the_scored_rows(spark, sf001):
     cells = model_jobs.churn_reasons_by_service_calls_and_plan(spark, sf001)
     scored = model_jobs.scored_extract(spark, sf001).toPandas()
