@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition import schema as S
+from attrition.functions import expressions as X
 from attrition.operators import ensemble as E
 from attrition.operators import evaluation as EV
+from attrition.operators import explanations as EX
 from attrition.operators import extract as XT
 from attrition.operators import reservations as RS
 from attrition.operators import training as TR
@@ -92,6 +95,16 @@ def at_risk_without_reservation(spark: SparkSession, base_dir: str) -> DataFrame
     return RS.at_risk_without_reservation(tables.reservations(spark, base_dir), _current(spark, base_dir))
 
 
+def explain_at_risk_subscribers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each subscriber currently predicted to churn, what every feature adds to the model's margin."""
+    scored = scored_extract(spark, base_dir)
+    # Columns in the order that decides between rows of one month: the probability, then the day minutes.
+    others = [c for c in S.FEATURES if c != "total_day_minutes"]
+    current = EV.current_rows(scored.select("subscriber_id", "extract_date", "p1", "total_day_minutes", "margin", *others))
+    contributions = EX.path_contributions(tables.model_nodes(spark, base_dir), tables.model_trees(spark, base_dir))
+    return EX.explain_rows(current.where("margin > 0"), contributions)
+
+
 def _train_and_reload(spark: SparkSession, clean: DataFrame, model_dir: str | None):
     path = model_dir or workspace.fresh_dir(spark, "churn-model")
     TR.model_save(TR.gbt_train(clean), path)
@@ -127,6 +140,38 @@ def score_extract_with_trained_model(spark: SparkSession, base_dir: str, model_d
     )
 
 
+def retrain_and_promote_model(spark: SparkSession, base_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train on all months but the latest, and compare the new model with the stored one on the latest.
+
+    If the new model ranks churners better, it is saved with its layout and
+    label mapping to ``model_dir``, a folder that must not exist yet.
+    Otherwise nothing is saved and the stored model stays in place, also when
+    the earlier months lack a class and there is no new model.
+    """
+    ensemble = load_ensemble(spark, base_dir)
+    rows = TR.training_rows(XT.clean_extract(tables.extract(spark, base_dir)))
+    latest = F.col("extract_date").eqNullSafe(F.lit(rows.agg(F.max("extract_date")).first()[0]))
+    train = rows.where(~latest)
+    judged = E.score(rows.where(latest), ensemble).withColumnRenamed("p1", "p1_stored")
+    model = TR.gbt_train(train) if train.select("churn").distinct().count() == 2 else None
+    judged = TR.gbt_score(judged, model) if model else judged.withColumn("p1", F.lit(None).cast("double"))
+    path = workspace.fresh_dir(spark, "model-comparison")
+    judged.select(
+        "subscriber_id", "extract_date", X.label_class("churn").alias("label"), "p1_stored", F.col("p1").alias("p1_new")
+    ).write.parquet(path)
+    compared = spark.read.parquet(path)
+    better = model is not None and _rank_auc(compared, "p1_new") > _rank_auc(compared, "p1_stored")
+    if better:
+        model.save(model_dir or workspace.fresh_dir(spark, "promoted-model"))
+    return compared.withColumn("promoted", F.lit("new" if better else "stored"))
+
+
+def _rank_auc(compared: DataFrame, p1: str) -> float:
+    """Rank AUC of a probability against ``label``; 0 where a class is missing."""
+    text = F.when(F.col("label") == 1, "true").otherwise("false")
+    return EV.auc_and_log_loss(compared.select(text.alias("label"), F.col(p1).alias("p1"))).first()["auc"] or 0.0
+
+
 def churn_reasons_by_service_calls_and_plan(spark: SparkSession, base_dir: str) -> DataFrame:
     """Observed and predicted churn for the two strongest drivers together."""
     return EV.churn_reasons(scored_extract(spark, base_dir))

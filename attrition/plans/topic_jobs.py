@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition import schema as S
+from attrition.operators import drift as DR
 from attrition.operators import ensemble as E
+from attrition.operators import extract as XT
 from attrition.operators import records as R
+from attrition.operators import recovery as RC
 from attrition.operators import topic_health as H
 from attrition.sources import store as ST
 from attrition.sources import tables
@@ -98,6 +101,29 @@ def score_messages_lenient(spark: SparkSession, base_dir: str) -> DataFrame:
     return scored.select("partition", "offset", "state", *S.PLAN_COLUMNS, "churn_prediction", "probability")
 
 
+def recover_dropped_messages(
+    spark: SparkSession, base_dir: str, store: ST.Store | None = None, name: str = "predictions", stream_id: str = "recovered"
+) -> DataFrame:
+    """Score the messages that the scorer drops only for the way their fields are written.
+
+    They go to the prediction collection as one batch of run ``stream_id``;
+    running the job again replaces that batch.
+    """
+    ensemble = load_ensemble(spark, base_dir)
+    recovered = RC.recover_records(tables.messages(spark, base_dir))
+    scored = E.prediction_record(E.score(recovered, ensemble), keep=("partition", "offset", "repaired"))
+    path = workspace.fresh_dir(spark, "recovered-messages")
+    scored.write.parquet(path)
+    written = spark.read.schema(scored.schema).parquet(path)
+    ST.store_append(written, store or ST.Store(workspace.fresh_dir(spark, "store-recovered")), name, stream_id, 0)
+    return written
+
+
+def feature_drift_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per month of the messages and feature, how far its values lie from the training extract's."""
+    return DR.feature_drift(R.clean_messages(tables.messages(spark, base_dir)), XT.clean_extract(tables.extract(spark, base_dir)))
+
+
 def state_code_anomalies(spark: SparkSession, base_dir: str, width: int = 40) -> DataFrame:
     """Raw state values that are not two upper-case letters, per source table, with counts."""
     sources = [

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from attrition import schema as S
+from attrition.functions import expressions as X
 from attrition.operators import ensemble as E
 from attrition.operators import records as R
 from attrition.sources import snapshots
@@ -86,6 +87,18 @@ def scored_stream(messages: DataFrame, ensemble: E.Ensemble, horizon: str | None
     return scorer.score_messages(messages, ensemble, horizon=horizon)
 
 
+def daily_accuracy(messages: DataFrame, ensemble: E.Ensemble, horizon: str | None = None) -> DataFrame:
+    """Right and wrong predictions per UTC day, over messages whose own label is ``true`` or ``false``."""
+    scored = scorer.score_messages(messages, ensemble, horizon=horizon, keep=("churn",))
+    actual, predicted = X.label_class("churn"), X.churn_indicator("churn_prediction")
+    judged = scored.select(X.utc_date("timestamp").alias("day"), actual.alias("actual"), predicted.alias("predicted"))
+    return judged.where(F.col("actual").isNotNull()).groupBy("day").agg(
+        F.count_if(F.col("actual") == F.col("predicted")).alias("correct"),
+        F.count_if(F.col("actual") > F.col("predicted")).alias("missed"),
+        F.count_if(F.col("actual") < F.col("predicted")).alias("false_alarms"),
+    )
+
+
 def state_risk_counts(scored: DataFrame) -> DataFrame:
     return scored.groupBy("state").agg(
         F.count(F.lit(1)).alias("scored"),

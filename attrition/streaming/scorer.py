@@ -45,9 +45,12 @@ def score_messages(
     require_label: bool = True,
     dedupe: bool = True,
     horizon: str | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Scored documents (position, 19 inputs, class, probability) from topic messages.
 
+    ``keep`` names further columns of the cleaned record, such as ``churn``.
+
     Works on a batch or a streaming DataFrame.  Positions are deduplicated
     after cleaning: copies are identical, so only complete, typed rows
     enter the state store or the shuffle.
@@ -57,8 +60,8 @@ def score_messages(
     if dedupe:
         cleaned = deduplicate_positions(cleaned, horizon) if messages.isStreaming else R.distinct_positions(cleaned)
     scored = E.score(cleaned, ensemble)
-    return E.prediction_record(scored, keep=("partition", "offset", "timestamp", "margin", "p1")).select(
-        *SCORED_COLUMNS, "timestamp", "margin", "p1"
+    return E.prediction_record(scored, keep=("partition", "offset", "timestamp", "margin", "p1", *keep)).select(
+        *SCORED_COLUMNS, "timestamp", "margin", "p1", *keep
     )
 
 
