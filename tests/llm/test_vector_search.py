@@ -89,6 +89,15 @@ def test_graph_search_finds_most_neighbours(spark):
         assert all(math.isclose(s, scores[i], rel_tol=1e-12) for i, s in found[q] if i in scores)
 
 
+def test_one_huge_vector_leaves_the_neighbours_of_others_alone(spark):
+    # Vectors made up for the test, one of them with a damaged component.
+    rows = [*((i, v, 1, "x") for i, v in enumerate(np.random.default_rng(3).normal(size=(600, 6)).tolist())), (901, [1e30] + [1.0] * 5, 1, "x")]
+    found = collected(nearest_vectors(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 20 == 0))
+    exact = by_brute_force(rows, 20, 20, False)
+    hits = sum(len({i for i, _ in found[q]} & {i for i, _ in exact[q]}) for q in exact)
+    assert hits >= 0.9 * sum(map(len, exact.values()))
+
+
 def test_graph_search_on_embeddings(spark, sf001):
     vectors = read_table(spark, sf001.replace("sf0.01", "sf0.1"), "embeddings")
     rows = vectors.toPandas().sort_values("vec_id")
