@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from attrition.llm import inner_products
+from attrition.llm import inner_products, neighbour_graph
 from attrition.llm.inner_products import largest_products
 from attrition.llm.neighbour_graph import nearest_vectors
 from attrition.sources.tables import read_table
@@ -98,6 +98,19 @@ def test_one_huge_vector_leaves_the_neighbours_of_others_alone(spark):
     assert hits >= 0.9 * sum(map(len, exact.values()))
 
 
+def test_search_widens_until_enough_is_found(spark):
+    vectors = np.random.default_rng(5).normal(size=(3000, 48))
+    rows = [(i, neighbour_graph._pack(v)) for i, v in enumerate(vectors)]
+    nodes = spark.createDataFrame(rows, "node long, small binary").withColumn("v", F.array(F.col("node").cast("double")))
+    found = neighbour_graph.find_near(nodes, nodes.where("node % 30 = 0").select("node"), 20, beam=21).toPandas()
+    hits = 0
+    for q, near in found[found["node"] != found["other"]].groupby("node"):
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & set(near["other"]))
+    assert hits >= 0.94 * 20 * 100
+
+
 def test_graph_search_on_embeddings(spark, sf001):
     vectors = read_table(spark, sf001.replace("sf0.01", "sf0.1"), "embeddings")
     rows = vectors.toPandas().sort_values("vec_id")
