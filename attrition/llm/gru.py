@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 
 F32 = np.float32
+_WEIGHTS = ("inputs", "carry", "fresh", "classes", "members")
 
 
 @dataclass
@@ -146,32 +147,90 @@ def train(
     held = _lanes(documents, min(lanes, len(documents)))
     targets = [np.concatenate([documents[i] for i in lane]) for lane in held]
     inputs = [np.concatenate([np.concatenate([[model.start], documents[i][:-1]]) for i in lane]) for lane in held]
-    names = ("inputs", "carry", "fresh", "classes", "members")
-    first = {n: np.zeros_like(getattr(model, n)) for n in names}
-    second = {n: np.zeros_like(getattr(model, n)) for n in names}
+    first, second = _moments(model), _moments(model)
     state = np.zeros((len(held), len(model.carry)), F32)
     for update in range(updates):
         take = np.arange(update * window, (update + 1) * window)
         seen = np.stack([row.take(take, mode="wrap") for row in inputs], axis=1).astype(np.int64)
         symbols = np.stack([row.take(take, mode="wrap") for row in targets], axis=1).astype(np.int64)
         slopes, state = _slopes(model, seen, symbols, state)
-        step = rate * min(1.0, 2 * (1 - update / updates)) * np.sqrt(1 - 0.99 ** (update + 1)) / (1 - 0.9 ** (update + 1))
-        for n, slope in slopes.items():
-            np.clip(slope, -1, 1, out=slope)
-            first[n] += 0.1 * (slope - first[n])
-            second[n] += 0.01 * (slope * slope - second[n])
-            getattr(model, n)[...] -= step * first[n] / (np.sqrt(second[n]) + 1e-6)
+        _descend(model, slopes, first, second, update, rate * min(1.0, 2 * (1 - update / updates)))
     return model
 
 
+def learn(model: GruModel, documents: Iterable[np.ndarray], rate: float, lanes: int = 64, window: int = 24) -> int:
+    """Fit in one pass over all ``documents``, each read whole and once; returns the number of symbols.
+
+    A lane takes the next document where its last one ends, so only one document a
+    lane is held.
+    """
+    source = iter(documents)
+    held, at = [np.zeros(0, np.int64)] * lanes, [0] * lanes
+    first, second = _moments(model), _moments(model)
+    state = np.zeros((lanes, len(model.carry)), F32)
+    total = update = 0
+    while True:
+        seen, symbols = np.zeros((window, lanes), np.int64), np.full((window, lanes), -1)
+        for lane in range(lanes):
+            filled = 0
+            while filled < window:
+                if at[lane] == len(held[lane]):
+                    document = next(source, None)
+                    if document is None:
+                        break
+                    held[lane], at[lane] = document, 0
+                    continue
+                begin = at[lane]
+                part = held[lane][begin : begin + window - filled]
+                symbols[filled : filled + len(part), lane] = part
+                seen[filled, lane] = held[lane][begin - 1] if begin else model.start
+                seen[filled + 1 : filled + len(part), lane] = part[:-1]
+                filled += len(part)
+                at[lane] += len(part)
+        count = int((symbols >= 0).sum())
+        if not count:
+            return total
+        slopes, state = _slopes(model, seen, symbols, state)
+        _descend(model, slopes, first, second, update, rate * count / symbols.size)
+        total += count
+        update += 1
+
+
+def weights(model: GruModel) -> np.ndarray:
+    """All weights in one row."""
+    return np.concatenate([getattr(model, n).ravel() for n in _WEIGHTS])
+
+
+def with_weights(model: GruModel, row: np.ndarray) -> GruModel:
+    """A model of the same shape with the weights ``row``."""
+    shapes = [getattr(model, n).shape for n in _WEIGHTS]
+    parts = np.split(row.astype(F32), np.cumsum([int(np.prod(s)) for s in shapes])[:-1])
+    return GruModel(*(part.reshape(shape).copy() for part, shape in zip(parts, shapes)))
+
+
+def _moments(model: GruModel) -> dict[str, np.ndarray]:
+    return {n: np.zeros_like(getattr(model, n)) for n in _WEIGHTS}
+
+
+def _descend(model: GruModel, slopes: dict[str, np.ndarray], first: dict[str, np.ndarray], second: dict[str, np.ndarray], update: int, rate: float) -> None:
+    """One step of Adam."""
+    step = rate * np.sqrt(1 - 0.99 ** (update + 1)) / (1 - 0.9 ** (update + 1))
+    for n, slope in slopes.items():
+        np.clip(slope, -1, 1, out=slope)
+        first[n] += 0.1 * (slope - first[n])
+        second[n] += 0.01 * (slope * slope - second[n])
+        getattr(model, n)[...] -= step * first[n] / (np.sqrt(second[n]) + 1e-6)
+
+
 def _slopes(model: GruModel, seen: np.ndarray, symbols: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
-    """Gradients of the mean negative log-likelihood of one window, and the state after it."""
+    """Gradients of the mean negative log-likelihood of one window, and the state after it; symbols below 0 are gaps."""
     steps, lanes = seen.shape
     h = state.shape[1]
     priors, states, gates, contents = _steps(model, seen, state)
-    flat, target = states.reshape(-1, h), symbols.ravel()
+    flat, target = states.reshape(-1, h), np.maximum(symbols, 0).ravel()
     kinds, places, every = target // model.width, target % model.width, np.arange(target.size)
-    scale = F32(1 / target.size)
+    inside = (symbols >= 0).ravel()
+    scale = (inside / inside.sum()).astype(F32)[:, None]
     error = np.exp(_log_softmax(flat @ model.classes[:-1] + model.classes[-1]))
     error[every, kinds] -= 1
     error *= scale
@@ -181,7 +240,7 @@ def _slopes(model: GruModel, seen: np.ndarray, symbols: np.ndarray, state: np.nd
         member = model.members[kind]
         error = np.exp(_log_softmax(flat[rows] @ member[:-1] + member[-1]))
         error[np.arange(len(rows)), places[rows]] -= 1
-        error *= scale
+        error *= scale[rows]
         slopes["members"][kind] = np.vstack([flat[rows].T @ error, error.sum(axis=0)])
         back[rows] += error @ member[:-1].T
     back = back.reshape(steps, lanes, h)

@@ -24,6 +24,7 @@ from attrition.llm.tables import materialize
 _HEADS = 200_000
 _COUNTED_WORDS = 300_000
 _TEXTS_AT_ONCE = 1024
+_ROUNDS = 3
 _RARE, _END = 0, 1
 END_WORD = b" "  # no word contains a blank
 
@@ -59,6 +60,23 @@ def _sample(texts: DataFrame, symbols: dict[bytes, int], documents: int) -> list
     return [np.array([*(get(w, _RARE) for w in words(r["text"])), _END]) for r in sorted(chosen, key=lambda r: r["hash"])]
 
 
+def _learn(texts: DataFrame, model: gru.GruModel, symbols: dict[bytes, int], rate: float) -> gru.GruModel:
+    """The model after one pass over all ``texts``: each task learns from its own rows, and the weights are averaged by their symbols."""
+    shared = texts.sparkSession.sparkContext.broadcast((model, symbols))
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        model, symbols = shared.value
+        mine, get = gru.with_weights(model, gru.weights(model)), symbols.get
+        n = gru.learn(mine, (np.array([*(get(w, _RARE) for w in words(t)), _END]) for batch in batches for t in batch["text"]), rate)
+        if n:
+            row = gru.weights(mine).astype(np.float64)
+            yield pd.DataFrame({"place": np.arange(len(row), dtype=np.int32), "value": row * n, "n": n})
+
+    fitted = texts.select("text").mapInPandas(fit, "place int, value double, n long")
+    mean = fitted.groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("place")
+    return gru.with_weights(model, mean["value"].to_numpy()) if len(mean) else model
+
+
 def score_documents(
     docs: DataFrame, is_training: Column, symbols: int = 2048, sample: int = 2000, updates: int = 600, rate: float = 0.02
 ) -> DataFrame:
@@ -67,8 +85,9 @@ def score_documents(
     Returns ``doc_id``, ``n_tokens`` (words and one end), ``n_known`` (tokens that
     occur in training documents), ``train_tokens``, ``base_score`` (log10
     probability by word counts plus one) and ``score`` (log10 probability by the
-    recurrent model).  Counts come from all rows where ``is_training`` holds; the
-    recurrent weights are fitted on at most ``sample`` of these.
+    recurrent model).  Counts come from all rows where ``is_training`` holds.  The
+    recurrent weights start from a fit on at most ``sample`` of these, and then learn
+    from every one of them, a share of the rows in each round.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).cast("binary").alias("text"), is_training.alias("training"))
     training = texts.where("training")
@@ -81,6 +100,9 @@ def score_documents(
     frequent = sum(known[w] for w in numbers) + ends
     frequency = np.array([total - frequent, ends, *(known[w] for w in numbers)], np.float64)
     model = gru.train(gru.new_model(frequency), _sample(training, numbers, sample), updates=updates, rate=rate)
+    share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_ROUNDS))
+    for i in range(_ROUNDS):
+        model = _learn(training.where(share == i), model, numbers, rate / 5 * (1 - i / _ROUNDS))
     # All rare words, each counted once more, and one place for words never seen.
     rare = math.log10(total - frequent + max(0, distinct - len(numbers) - (ends > 0)) + 1)
     every = math.log10(total + distinct + 1)

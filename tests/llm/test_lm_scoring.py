@@ -17,6 +17,21 @@ def test_scores_do_not_depend_on_windows_or_lanes():
     assert np.allclose(together, alone, rtol=1e-4)
 
 
+def test_one_pass_reads_every_document_whole():
+    rng = np.random.default_rng(1)
+    documents = [rng.integers(0, 30, n) for n in (1, 0, 90, 3, 200, 17)]
+    model = gru.new_model(np.ones(30), hidden=5)
+    assert gru.learn(model, documents, 0.01, lanes=2, window=7) == sum(map(len, documents))
+    assert np.isfinite(gru.weights(model)).all()
+
+
+def test_weights_are_learnt_from_all_training_documents(spark):
+    # Texts made up for the test: each word tells the next one.
+    docs = spark.range(6000).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(id, id + 60), i -> concat('w', i % 12))) as text").repartition(2)
+    model, base = lm_scoring.score_documents(docs, F.lit(True), sample=1, updates=1).agg(F.sum("score"), F.sum("base_score")).first()
+    assert model > 0.5 * base
+
+
 def test_chances_add_up_to_one():
     model = gru.new_model(np.arange(1.0, 12.0), hidden=4)
     chances = gru.log_likelihoods(model, [np.array([s]) for s in range(11)])
