@@ -180,6 +180,23 @@ def test_csv_scan_keeps_types_and_nulls(spark, sf001):
     assert support.sorted_rows(back) == support.sorted_rows(extract)
 
 
+def test_csv_files_are_split_unless_records_hold_line_breaks(spark, tmp_path):
+    from attrition.sources.csv import csv_scan
+
+    # A file made up for the test: one record has a line break in its first field.
+    (tmp_path / "rows.csv").write_text("a,b\n" + "x,1\n" * 400_000)
+    (tmp_path / "broken.csv").write_text('a,b\n"x\ny",1\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "200k")
+    try:
+        rows = csv_scan(spark, str(tmp_path / "rows.csv"), "a string, b int")
+        assert rows.rdd.getNumPartitions() > 1 and rows.count() == 400_000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    broken = csv_scan(spark, str(tmp_path / "broken.csv"), "a string, b int", multi_line=True)
+    assert [tuple(r) for r in broken.collect()] == [("x\ny", 1)]
+
+
 def test_label_index_is_fixed_even_when_churners_dominate(spark):
     from attrition.operators.training import index_label
 
