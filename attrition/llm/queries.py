@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import chat, inner_products, licenses, lm_scoring, mixing, neighbour_graph, packing, quality, simhash, token_matrices
+from attrition.llm import (
+    byte_bpe,
+    chat,
+    divergence,
+    inner_products,
+    licenses,
+    lm_scoring,
+    mixing,
+    neighbour_graph,
+    packing,
+    periodic_runs,
+    quality,
+    simhash,
+    token_matrices,
+)
 from attrition.llm.tables import fold
 from attrition.llm.tokens import read_definition
 from attrition.sources.tables import read_table
@@ -81,6 +95,47 @@ def pack_sequences(spark: SparkSession, base_dir: str) -> DataFrame:
     return packing.pack_documents(read_table(spark, base_dir, "documents"), _word_tokenizer())
 
 
+def encode_bytes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Byte-level token ids of every document and the text they decode to, as digests."""
+    encoder = byte_bpe.ByteBpe(byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")))
+    ids = byte_bpe.token_ids(spark, F.col("text"), encoder)
+    encoded = read_table(spark, base_dir, "documents").select("doc_id", ids.alias("ids"))
+    decoded = encoded.withColumn("decoded", byte_bpe.token_text(spark, F.col("ids"), encoder))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def compare_sources(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each apart."""
+    return divergence.source_divergence(read_table(spark, base_dir, "documents"))
+
+
+def summarise_runs(docs: DataFrame) -> DataFrame:
+    """Number of repeating runs of every document, the one with the most periods, and digests of all runs and of what is left."""
+    found = periodic_runs.periodic_runs(docs)
+    more = lambda a, b: b["length"] * a["period"] - a["length"] * b["period"]
+    by_periods = F.array_sort(
+        "runs",
+        lambda a, b: F.when(more(a, b) != 0, F.signum(more(a, b)))
+        .when(a["start"] != b["start"], F.signum(a["start"] - b["start"]))
+        .otherwise(F.signum(a["period"] - b["period"]))
+        .cast("int"),
+    )
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.withColumn("most", F.get(by_periods, F.lit(0))).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "most.*",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that the quality model accepts."""
     return docs.where(quality.quality_score(docs, _quality_model(docs, spark, base_dir)) >= KEEP_SCORE)
