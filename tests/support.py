@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ["usage_messages", "subscriber_usage", "prediction_store", "reservation_store", "model_nodes", "model_trees"]
+TABLES = ["usage_messages", "subscriber_usage", "prediction_store", "reservation_store", "model_nodes", "model_trees", "documents"]
 
 
 def data_root() -> str:
