@@ -28,8 +28,9 @@ SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\
 _CUT = re.compile(r" (?=\S)")
 _KEYS_PER_BUCKET = 2
 _SHIFTS_AT_ONCE = 64
-_CACHED_WORDS, _CACHED_CHUNKS = 400_000, 100_000
-_U64 = np.uint64
+_CACHED_WORDS, _CACHED_CHUNKS = 600_000, 100_000
+#: Odd factors that mix hashes, and the largest 64-bit number.
+_SPREAD, _MIX, _ALL = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, (1 << 64) - 1
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -38,14 +39,10 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
 
 
-def _hashes(keys: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh64_intdigest, keys), _U64, len(keys))
-
-
 def _slots(hashes: np.ndarray, shifts: np.ndarray, size: int) -> np.ndarray:
     """Place of each hash when its bucket is moved by ``shifts``."""
-    mixed = (hashes ^ (shifts * _U64(0x9E3779B97F4A7C15))) * _U64(0xBF58476D1CE4E5B9)
-    return ((mixed ^ (mixed >> _U64(31))) % _U64(size)).astype(np.int64)
+    mixed = (hashes ^ (shifts * np.uint64(_SPREAD))) * np.uint64(_MIX)
+    return ((mixed ^ (mixed >> np.uint64(31))) % np.uint64(size)).astype(np.int64)
 
 
 class PerfectHash:
@@ -58,11 +55,11 @@ class PerfectHash:
 
     def __init__(self, keys: list[bytes]):
         self.size = len(keys)
-        self.shifts = np.zeros(self.size // _KEYS_PER_BUCKET + 1, np.int64)
-        hashes = _hashes(keys)
+        self.shifts = [0] * (self.size // _KEYS_PER_BUCKET + 1)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, keys), np.uint64, len(keys))
         if len(np.unique(hashes)) < len(keys):
             raise ValueError("keys repeat")
-        buckets = self._buckets(hashes)
+        buckets = ((hashes >> np.uint64(32)) % np.uint64(len(self.shifts))).astype(np.int64)
         order = np.argsort(buckets, kind="stable")
         first = np.flatnonzero(np.diff(buckets[order], prepend=-1))
         members = sorted(np.split(order, first[1:]), key=len, reverse=True) if len(order) else []
@@ -71,7 +68,7 @@ class PerfectHash:
         for some in members[:single]:
             tried = 0
             while True:
-                slots = _slots(hashes[some], np.arange(tried, tried + _SHIFTS_AT_ONCE, dtype=_U64)[:, None], self.size)
+                slots = _slots(hashes[some], np.arange(tried, tried + _SHIFTS_AT_ONCE, dtype=np.uint64)[:, None], self.size)
                 ordered = np.sort(slots, axis=1)
                 fits = free[slots].all(axis=1) & (np.diff(ordered, axis=1) > 0).all(axis=1)
                 if fits.any():
@@ -83,34 +80,32 @@ class PerfectHash:
         for some, slot in zip(members[single:], np.flatnonzero(free).tolist()):
             self.shifts[buckets[some[0]]] = -slot - 1
 
-    def _buckets(self, hashes: np.ndarray) -> np.ndarray:
-        return ((hashes >> _U64(32)) % _U64(len(self.shifts))).astype(np.int64)
-
-    def find(self, keys: list[bytes]) -> np.ndarray:
-        """The only place where each key can be; a key that was never placed gets any."""
-        hashes = _hashes(keys)
-        shifts = self.shifts[self._buckets(hashes)]
-        return np.where(shifts < 0, -shifts - 1, _slots(hashes, np.maximum(shifts, 0).astype(_U64), self.size))
+    def find(self, key: bytes) -> int:
+        """The only place where ``key`` can be; a key that was never placed gets any."""
+        hashed = xxhash.xxh64_intdigest(key)
+        shift = self.shifts[(hashed >> 32) % len(self.shifts)]
+        if shift < 0:
+            return -shift - 1
+        mixed = (hashed ^ (shift * _SPREAD & _ALL)) * _MIX & _ALL
+        return (mixed ^ (mixed >> 31)) % self.size
 
 
-class Recent:
-    """Values of keys in recent use: at most ``size`` and as many older ones, beside what one call asks for."""
+class Recent(dict):
+    """Ids of texts in recent use: at most ``size`` of them, and as many older ones.  A new text is encoded when asked for."""
 
-    def __init__(self, size: int):
-        self.size = size
-        self.held: dict[str, bytes] = {}
+    def __init__(self, size: int, encode: Callable[[str], bytes]):
+        self.size, self.encode = size, encode
         self.older: dict[str, bytes] = {}
 
-    def want(self, keys: set[str], learn: Callable[[list[str]], dict[str, bytes]]) -> None:
-        """Put all ``keys`` into ``held``, with ``learn`` for those not known."""
-        missing = keys.difference(self.held)
-        if missing and len(self.held) > self.size:
-            self.older, self.held, missing = self.held, {}, keys
-        known = {k: self.older[k] for k in missing if k in self.older}
-        self.held.update(known)
-        missing = missing.difference(known)
-        if missing:
-            self.held.update(learn(list(missing)))
+    def __missing__(self, text: str) -> bytes:
+        if len(self) >= self.size:
+            self.older = dict(self)
+            self.clear()
+        ids = self.older.get(text)
+        if ids is None:
+            ids = self.encode(text)
+        self[text] = ids
+        return ids
 
 
 class ByteBpe:
@@ -122,12 +117,14 @@ class ByteBpe:
         self.pattern = regex.compile(pattern)
         self.places = PerfectHash(list(ranks))
         self.tokens: list[bytes] = [b""] * len(ranks)
-        for token, place in zip(ranks, self.places.find(list(ranks)).tolist()):
-            self.tokens[place] = token
+        for token in ranks:
+            self.tokens[self.places.find(token)] = token
         self.ids = [struct.pack("<I", ranks[t]) for t in self.tokens]
-        self.by_id = {rank: token for token, rank in ranks.items()}
         self.singles = [ranks[bytes([b])] for b in range(256)]
         self.size = max(ranks.values()) + 1
+        self.by_id: list[bytes | None] = [None] * self.size
+        for token, rank in ranks.items():
+            self.by_id[rank] = token
         #: Joint rank of two tokens, by the first's rank times ``size`` plus the second's.
         self.joints = {
             ranks[token[:i]] * self.size + ranks[token[i:]]: rank
@@ -135,7 +132,9 @@ class ByteBpe:
             for i in range(1, len(token))
             if token[:i] in ranks and token[i:] in ranks
         }
-        self.words, self.chunks = Recent(_CACHED_WORDS), Recent(_CACHED_CHUNKS)
+        #: The same for two single bytes, shifted by 32 bits; below 0 where there is none.
+        self.pairs = [r << 32 if (r := ranks.get(bytes([a, b]), -1)) >= 0 else -1 for a in range(256) for b in range(256)]
+        self.words, self.chunks = Recent(_CACHED_WORDS, self._encode_word), Recent(_CACHED_CHUNKS, self._encode_chunk)
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word: neighbours are joined in the order of their joint rank, leftmost first."""
@@ -144,7 +143,8 @@ class ByteBpe:
         n = len(ids)
         after, before = list(range(1, n + 1)), list(range(-1, n - 1))
         #: The heap's entry for each place and the next: their joint rank above, the place in the low 32 bits.
-        joint = [-1 if (r := rank(a * size + b)) is None else r << 32 | i for i, (a, b) in enumerate(zip(ids, ids[1:]))]
+        pairs = self.pairs
+        joint = [-1 if (r := pairs[a << 8 | b]) < 0 else r | i for i, (a, b) in enumerate(zip(word, word[1:]))]
         joint.append(-1)
         heap = [entry for entry in joint if entry >= 0]
         heapify(heap)
@@ -171,24 +171,19 @@ class ByteBpe:
                     push(heap, new)
         return [i for i in ids if i >= 0]
 
-    def _learn_words(self, words: list[str]) -> dict[str, bytes]:
-        found = {}
-        keys = [w.encode() for w in words]
-        for word, key, place in zip(words, keys, self.places.find(keys).tolist()):
-            if self.tokens[place] == key:
-                found[word] = self.ids[place]
-            else:
-                merged = self.merge(key)
-                found[word] = struct.pack(f"<{len(merged)}I", *merged)
-        return found
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        split = [self.pattern.findall(c) for c in chunks]
-        self.words.want(set().union(*split), self._learn_words)
-        return [b"".join(map(self.words.held.__getitem__, words)) for words in split]
-
-    def _learn_chunks(self, chunks: list[str]) -> dict[str, bytes]:
-        return dict(zip(chunks, self._encode_chunks([" " + c for c in chunks])))
+    def _encode_word(self, word: str) -> bytes:
+        key = word.encode()
+        place = self.places.find(key)
+        if self.tokens[place] == key:
+            return self.ids[place]
+        ids = self.merge(key)
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _encode_words(self, text: str) -> bytes:
+        return b"".join(map(self.words.__getitem__, self.pattern.findall(text)))
+
+    def _encode_chunk(self, chunk: str) -> bytes:
+        return self._encode_words(" " + chunk)
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of a text.
@@ -197,8 +192,7 @@ class ByteBpe:
         so the text is cut there first.  The ids of recent chunks and words are kept.
         """
         first, *chunks = _CUT.split(text)
-        self.chunks.want(set(chunks), self._learn_chunks)
-        return self._encode_chunks([first])[0] + b"".join(map(self.chunks.held.__getitem__, chunks))
+        return self._encode_words(first) + b"".join(map(self.chunks.__getitem__, chunks))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.by_id.__getitem__, np.frombuffer(ids, "<u4").tolist()))

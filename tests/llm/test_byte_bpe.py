@@ -20,7 +20,7 @@ def test_every_key_has_a_place_of_its_own():
     random.seed(1)
     for size in (0, 1, 2, 3, 50, 5000):
         keys = list({random.randbytes(random.randint(0, 9)) for _ in range(size)})
-        assert sorted(PerfectHash(keys).find(keys).tolist()) == list(range(len(keys)))
+        assert sorted(map(PerfectHash(keys).find, keys)) == list(range(len(keys)))
 
 
 def test_ids_match_a_known_encoder(spark):
@@ -47,4 +47,4 @@ def test_forgotten_words_are_learnt_again(monkeypatch):
     texts = [" ".join(random.choice(["one", "two,", "xqzj", "four", "erwh", "stnd", "vv"]) + str(i % 9) for _ in range(6)) for i in range(300)]
     encoder = ByteBpe(read_ranks(_path()))
     assert [encoder.encode(t) for t in texts] == _expected(texts)
-    assert len(encoder.words.held) < 40
+    assert len(encoder.words) <= 10 and len(encoder.chunks) <= 5
