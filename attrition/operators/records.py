@@ -130,9 +130,13 @@ def complete_condition(columns: list[str]) -> Column:
     return cond
 
 
-def drop_incomplete(df: DataFrame, subset: list[str] | None = None) -> DataFrame:
-    """Drop a row when any of ``subset`` (default: all columns) is null or NaN; Infinity stays."""
-    return df.dropna(how="any", subset=subset)
+def drop_incomplete(df: DataFrame, subset: list[str]) -> DataFrame:
+    """Drop a row when any of ``subset`` is null or NaN; Infinity stays.
+
+    An explicit condition rather than ``dropna``: in streaming plans the ``dropna``
+    filter made query planning run out of driver memory.
+    """
+    return df.where(complete_condition(subset))
 
 
 def encode_plans(df: DataFrame, ignore_case: bool = False) -> DataFrame:
@@ -149,9 +153,7 @@ def clean_records(df: DataFrame, ignore_case: bool = False, require_label: bool
     """
     out = encode_plans(df, ignore_case).withColumn("churn", X.normalize_label("churn"))
     required = [c for c in S.RECORD_COLUMNS if require_label or c != "churn"]
-    # An explicit null/NaN condition rather than dropna: in streaming plans the
-    # dropna filter made query planning run out of driver memory.
-    return out.where(complete_condition(required))
+    return drop_incomplete(out, required)
 
 
 def clean_messages(messages: DataFrame, ignore_case: bool = False, require_label: bool = True) -> DataFrame:

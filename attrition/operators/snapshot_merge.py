@@ -39,12 +39,13 @@ def merge_extract_months(extract: DataFrame, path: str) -> int:
 
     The merge keeps the greatest row per subscriber by month, so months may be
     merged together, in any order and again: a corrected row that lands later
-    changes its month's count or digest, and the whole month is merged anew.
+    changes its month's count or digest, and the whole month is merged anew.  The
+    digest is a sum of row hashes, which repeated rows do not cancel out of.
     """
     spark = extract.sparkSession
     current = snapshots.latest(spark, path)
     months = extract.groupBy("extract_date").agg(
-        F.count(F.lit(1)).alias("rows"), F.bit_xor(F.xxhash64(*extract.columns)).alias("digest")
+        F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*extract.columns).cast("decimal(38,0)")).alias("digest")
     )
     if current is not None:
         months = months.join(current.ledger, ["extract_date", "rows", "digest"], "left_anti")

@@ -122,3 +122,18 @@ def state_summary_delta(batches: DataFrame) -> DataFrame:
         F.max("written_at").alias("last_batch_written_at"),
     )
 
+
+
+def repair_predictions(store: DataFrame, ensemble: E.Ensemble) -> DataFrame:
+    """The store with unsound documents scored anew where their 18 inputs are complete.
+
+    A document is sound if its class is ``True`` or ``False`` and its probability has two
+    numbers.  All other columns stay as they are; ``stored_prediction`` is the class as it
+    was, and ``repaired`` tells which documents changed.
+    """
+    number = lambda i: F.coalesce(~F.isnan(F.get("probability", F.lit(i))), F.lit(False))
+    known = F.coalesce(F.col("churn_prediction").isin("True", "False"), F.lit(False))
+    sound = known & F.coalesce(F.size("probability") == 2, F.lit(False)) & number(0) & number(1)
+    marked = store.withColumn("stored_prediction", F.col("churn_prediction")).withColumn("repaired", ~sound & R.complete_condition(S.FEATURES))
+    anew = E.label_prediction(E.score(marked.where("repaired"), ensemble)).select(*marked.columns)
+    return marked.where(~F.col("repaired")).unionByName(anew)

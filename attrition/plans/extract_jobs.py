@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from attrition import schema as S
 from attrition.operators import extract as XT
+from attrition.operators import retention as RT
 from attrition.operators import snapshot_merge as SM
+from attrition.operators import summaries as SU
+from attrition.operators import tariffs as TF
 from attrition.sources import tables
 from attrition.sources import workspace
 
@@ -77,3 +80,24 @@ def latest_subscriber_snapshot(spark: SparkSession, base_dir: str, snapshot: str
     extract = tables.extract(spark, base_dir)
     SM.merge_extract_months(extract, path)
     return SM.read_subscriber_snapshot(spark, path).select(*[f.name for f in S.EXTRACT_SCHEMA.fields])
+
+
+def churn_survival_by_plan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of subscribers still there by months observed, for every pair of plan flags."""
+    return RT.survival_by_plan(tables.extract(spark, base_dir))
+
+
+def churn_segments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty groups of subscribers with the highest churn rate, by up to three feature ranges."""
+    return RT.churn_segments(XT.clean_extract(tables.extract(spark, base_dir)))
+
+
+def subscribers_kept_by_month(spark: SparkSession, base_dir: str, summaries: str | None = None) -> DataFrame:
+    """About how many subscribers of each month are still there in every later one, from one stored sketch a month."""
+    path = summaries or workspace.fresh_dir(spark, "monthly-subscribers")
+    return SU.kept_by_month(SU.monthly_subscribers(tables.extract(spark, base_dir), path))
+
+
+def charges_off_tariff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract rows and services whose charge does not fit the minutes at the usual rate."""
+    return TF.charges_off_tariff(tables.extract(spark, base_dir))

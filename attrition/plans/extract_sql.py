@@ -159,3 +159,44 @@ LATEST_SUBSCRIBER_SNAPSHOT_SQL = f"""
 WITH m AS ({_BEST_PER_MONTH})
 SELECT * FROM m QUALIFY row_number() OVER (PARTITION BY subscriber_id ORDER BY extract_date DESC) = 1
 """
+
+CHURN_SURVIVAL_BY_PLAN_SQL = f"""
+WITH labelled AS (
+  SELECT subscriber_id, date_trunc('month', extract_date) AS month, lbl = 'true' AS churned,
+         coalesce(international_plan = 'yes', false)::INT AS intl, coalesce(voice_mail_plan = 'yes', false)::INT AS vmail
+  FROM ({_LABELLED})
+),
+seen AS (
+  SELECT subscriber_id, min(month) AS first_month, min(month) FILTER (WHERE churned) AS churn_month, max(month) AS last_month
+  FROM labelled GROUP BY subscriber_id
+),
+subscribers AS (
+  SELECT subscriber_id, max(intl) AS intl, max(vmail) AS vmail, any_value(churn_month) IS NOT NULL AS churned,
+         datediff('month', any_value(first_month), coalesce(any_value(churn_month), any_value(last_month))) AS months
+  FROM seen JOIN labelled USING (subscriber_id) WHERE month = first_month GROUP BY subscriber_id
+),
+counts AS (
+  SELECT a.intl, a.vmail, a.months, a.churned,
+         (SELECT count(*) FROM subscribers b WHERE b.intl = a.intl AND b.vmail = a.vmail AND b.months >= a.months) AS at_risk
+  FROM (SELECT intl, vmail, months, count(*) FILTER (WHERE churned) AS churned FROM subscribers GROUP BY ALL) a
+)
+SELECT a.intl AS international_plan, a.vmail AS voice_mail_plan, a.months::INT AS months, a.at_risk, a.churned,
+       product(1 - b.churned / b.at_risk) AS surviving
+FROM counts a JOIN counts b ON a.intl = b.intl AND a.vmail = b.vmail AND b.months <= a.months
+GROUP BY a.intl, a.vmail, a.months, a.at_risk, a.churned
+"""
+
+CHARGES_OFF_TARIFF_SQL = (
+    "WITH rows AS ("
+    + " UNION ALL ".join(
+        f"SELECT subscriber_id, extract_date, '{s}' AS service, total_{s}_minutes::DOUBLE AS minutes, total_{s}_charge::DOUBLE AS charge "
+        f"FROM subscriber_usage WHERE isfinite(total_{s}_minutes) AND isfinite(total_{s}_charge)"
+        for s in ("day", "eve", "night", "intl")
+    )
+    + """), rates AS (
+  SELECT service, round(quantile_cont(charge / minutes, 0.5), 3) AS rate FROM rows WHERE minutes > 0 GROUP BY service
+)
+SELECT subscriber_id, extract_date, service, minutes, charge, rate, rate * minutes AS expected
+FROM rows JOIN rates USING (service) WHERE abs(charge - rate * minutes) > 0.01
+"""
+)

@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from attrition import schema as S
 from attrition.functions import expressions as X
+from attrition.operators import calibration as CA
 from attrition.operators import ensemble as E
 from attrition.operators import evaluation as EV
 from attrition.operators import explanations as EX
 from attrition.operators import extract as XT
+from attrition.operators import reservation_effect as RE
 from attrition.operators import reservations as RS
 from attrition.operators import training as TR
 from attrition.plans.topic_jobs import load_ensemble
@@ -180,3 +182,27 @@ def churn_reasons_by_service_calls_and_plan(spark: SparkSession, base_dir: str)
 def reservation_follow_up_outcome(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether subscribers at risk who made a reservation churned afterwards."""
     return RS.follow_up_outcome(tables.reservations(spark, base_dir), scored_extract(spark, base_dir), tables.extract(spark, base_dir))
+
+
+def calibrate_churn_probability(spark: SparkSession, base_dir: str, calibration: str | None = None) -> DataFrame:
+    """Churn probabilities of the latest month, corrected by what earlier months showed.
+
+    The learnt function is saved under ``calibration`` as ``model``, for the scorer to
+    apply, with the squared errors on the latest month before and after as ``errors``.
+    """
+    path = calibration or workspace.fresh_dir(spark, "calibration")
+    scored = EV.with_true_class(scored_extract(spark, base_dir)).select(
+        "subscriber_id", "extract_date", F.col("actual").alias("label"), F.round("p1", 9).alias("p1")
+    )
+    latest = F.col("extract_date").eqNullSafe(F.lit(scored.agg(F.max("extract_date")).first()[0]))
+    model = CA.fit_calibration(scored.where(~latest))
+    tested = CA.calibrate(scored.where(latest), model)
+    if model is not None:
+        model.save(f"{path}/model")
+    CA.squared_errors(tested).write.parquet(f"{path}/errors")
+    return tested
+
+
+def reservation_effect_on_churn(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Churn after a reservation beside churn of similar subscribers who made none."""
+    return RE.reservation_effect(tables.extract(spark, base_dir), tables.reservations(spark, base_dir))

@@ -6,11 +6,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.operators import change_points as CP
 from attrition.operators import extract as XT
 from attrition.operators import reports as RP
 from attrition.operators import reservations as RS
 from attrition.operators import snapshot_merge as SM
 from attrition.operators import store_audit as SA
+from attrition.operators import summaries as SU
 from attrition.plans.topic_jobs import load_ensemble
 from attrition.sources import tables
 from attrition.sources import workspace
@@ -236,3 +238,25 @@ def dashboard_reports(spark: SparkSession, base_dir: str, output: str | None = N
     for df in index[1:]:
         out = out.unionByName(df)
     return out
+
+
+def scorer_run_change_point(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per scorer run, the batch after which it predicted more or less churn than before."""
+    return CP.run_change_points(_store(spark, base_dir))
+
+
+def trailing_usage_quantiles(spark: SparkSession, base_dir: str, days: int = 28, summaries: str | None = None) -> DataFrame:
+    """Typical and heavy use of each service over the ``days`` days up to every day, from stored daily summaries."""
+    path = summaries or workspace.fresh_dir(spark, "daily-usage")
+    return SU.trailing_quantiles(SU.daily_usage(_store(spark, base_dir), path), days)
+
+
+def repair_stored_predictions(spark: SparkSession, base_dir: str, output: str | None = None) -> DataFrame:
+    """Score documents without a sound prediction anew, and write the whole collection to ``output``.
+
+    The old collection is only read, so it stays in use until the new one is complete.
+    """
+    path = output or workspace.fresh_dir(spark, "repaired-predictions")
+    repaired = SA.repair_predictions(_store(spark, base_dir), load_ensemble(spark, base_dir))
+    repaired.write.parquet(path)
+    return spark.read.parquet(path).select("doc_id", "stored_prediction", "churn_prediction", "probability", "repaired")

@@ -197,3 +197,24 @@ SELECT coalesce(p.state, o.state) AS state, coalesce(p.documents, 0) AS document
        p.predicted_share - o.observed_rate AS gap
 FROM p FULL OUTER JOIN o ON p.state IS NOT DISTINCT FROM o.state
 """
+
+SCORER_RUN_CHANGE_POINT_SQL = """
+WITH documents AS (
+  SELECT DISTINCT * EXCLUDE (doc_id, written_at) FROM prediction_store WHERE churn_prediction IN ('True', 'False')
+),
+batches AS (
+  SELECT stream_id, batch_id, count(*) AS n, count(*) FILTER (WHERE churn_prediction = 'True') AS c FROM documents GROUP BY ALL
+),
+running AS (
+  SELECT stream_id, batch_id, sum(n) OVER upto AS n_b, sum(c) OVER upto AS c_b, sum(n) OVER run AS n, sum(c) OVER run AS c
+  FROM batches WINDOW run AS (PARTITION BY stream_id), upto AS (PARTITION BY stream_id ORDER BY batch_id)
+),
+best AS (
+  SELECT *, abs(c_b * n - c * n_b) / n AS gap FROM running
+  QUALIFY row_number() OVER (PARTITION BY stream_id ORDER BY abs(c_b * n - c * n_b) DESC, batch_id) = 1
+),
+strengths AS (SELECT *, CASE WHEN c > 0 AND c < n THEN gap / sqrt(c * (1 - c / n)) ELSE 0 END AS strength FROM best)
+SELECT stream_id, n::BIGINT AS documents, batch_id AS last_batch, c_b / n_b AS share_before,
+       CASE WHEN n > n_b THEN (c - c_b) / (n - n_b) END AS share_after, strength, strength > 1.358 AS changed
+FROM strengths
+"""
