@@ -99,8 +99,8 @@ def _combined(steps: list[np.ndarray]) -> np.ndarray:
 def format_chats(turns: DataFrame, rules: ChatRules = ChatRules()) -> DataFrame:
     """Repair and render conversations given as ``conv_id``, ``turn``, ``role`` and ``text``.
 
-    Turns are ordered by ``turn``, then role and the beginning of the text; a null ``turn`` comes
-    first, a null text is empty, and rows with a null ``conv_id`` are one
+    Turns are ordered by ``turn``, then role, the first 64 characters and a hash of the text, so
+    the order of the rows does not matter; a null ``turn`` comes first, a null text is empty, and rows with a null ``conv_id`` are one
     conversation.  Roles are compared without case and outer blanks; an unknown
     or null role is cheaply relabelled.  Returns ``conv_id``, ``piece``,
     ``pieces``, ``text``, ``roles`` (of the repaired turns that begin in the
@@ -111,7 +111,7 @@ def format_chats(turns: DataFrame, rules: ChatRules = ChatRules()) -> DataFrame:
     role = F.lower(F.trim("role"))
     named = turns.select(
         F.col("conv_id").cast("string").alias("conv"), "turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text"),
-        F.substring("text", 1, 64).alias("head"), F.monotonically_increasing_id().alias("tie"),
+        F.substring("text", 1, 64).alias("head"), F.xxhash64("text").alias("tie"),
     )
     order = ["conv", "turn", "role", "head", "tie"]
     ranged = named.repartitionByRange(*order).sortWithinPartitions(*order)

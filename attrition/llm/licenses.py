@@ -104,9 +104,11 @@ def _once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.select("*", F.explode(F.array(value)).alias(name))
 
 
-def _notices_in_runs(docs: DataFrame, known: list[tuple[str, list[str]]], lengths: list[int], likeness: float) -> DataFrame:
+def _notices_in_runs(docs: DataFrame, known: list[tuple[str, list[str]]], lengths: list[int], likeness: float, most: int) -> DataFrame:
     """Runs of words that are like a template of as many words, unless their lines or the whole text are.
 
+    Lines and texts of over ``most`` characters are not compared as a whole, so runs in them always count.
+
     A best run begins with a pair of words of the template, so only those places
     are tried.  Of overlapping runs for one licence the likest counts.
     """
@@ -127,16 +129,23 @@ def _notices_in_runs(docs: DataFrame, known: list[tuple[str, list[str]]], length
 
     lines = F.split(F.lower(F.regexp_replace("text", r"[^\p{L}\p{N}\n]+", " ")), "\n")
     words = F.flatten(
-        F.transform(lines, lambda line, i: F.transform(F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.struct(w.alias("word"), (i + 1).alias("line"))))
+        F.transform(
+            "lines",
+            lambda line, i: F.transform(
+                F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.struct(w.alias("word"), (i + 1).alias("line"), (F.length(line) <= most).alias("short"))
+            ),
+        )
     )
     count = F.greatest(F.size("words") - 1, F.lit(0))
     pairs = F.zip_with(
         F.slice("words", 1, count),
         F.slice("words", 2, count),
-        lambda a, b: F.struct(F.concat_ws(" ", a["word"], b["word"]).alias("pair"), a["line"].alias("line"), b["line"].alias("last")),
+        lambda a, b: F.struct(F.concat_ws(" ", a["word"], b["word"]).alias("pair"), a["line"].alias("line"), b["line"].alias("last"), a["short"].alias("short")),
     )
     some = F.exists(F.array(F.lower("text")), lambda t: reduce(Column.__or__, (t.contains(w) for w in telling)))
-    texts = _once(_once(docs.where(some).select("doc_id", "text"), "words", words).select("doc_id", "words"), "pairs", pairs).select("doc_id", "pairs")
+    short = F.aggregate("lines", F.lit(-1), lambda n, line: n + 1 + F.length(line)) <= most
+    texts = _once(docs.where(some).select("doc_id", "text"), "lines", lines).select("doc_id", "lines", short.alias("short"))
+    texts = _once(_once(texts, "words", words).select("doc_id", "short", "words"), "pairs", pairs).select("doc_id", "short", "pairs")
     hits = F.filter(F.transform("pairs", lambda p, i: F.when(p["pair"].isin(every), i)), lambda at: at.isNotNull())
     texts = _once(texts, "hits", hits)
 
@@ -176,12 +185,12 @@ def _notices_in_runs(docs: DataFrame, known: list[tuple[str, list[str]]], length
         """Whether a line that the run touches is reported for the same licence."""
         around = F.slice("pairs", F.greatest(x["at"] + 1 - reach, F.lit(1)), 2 * reach + longest)
         first, last = F.get("pairs", x["at"])["line"], F.get("pairs", F.least(x["end"], F.size("pairs")) - 1)["last"]
-        line = lambda n: F.array_distinct(F.transform(F.filter(around, lambda p: (p["line"] == n) & (p["last"] == n)), lambda p: p["pair"]))
+        line = lambda n: F.array_distinct(F.transform(F.filter(around, lambda p: (p["line"] == n) & (p["last"] == n) & p["short"]), lambda p: p["pair"]))
         return F.exists(F.sequence(first, last), lambda n: F.coalesce(F.array_contains(F.filter(names(line(n)), lambda m: m.isNotNull()), x["license"]), F.lit(False)))
 
-    alone = F.filter("best", lambda x: ~F.exists("whole", lambda w: w.eqNullSafe(x["license"])) & ~in_line(x))
+    alone = F.filter("best", lambda x: ~(F.col("short") & F.exists("whole", lambda w: w.eqNullSafe(x["license"]))) & ~in_line(x))
     report = F.transform(alone, lambda x: F.struct(F.get("pairs", x["at"])["line"].alias("passage"), x["license"].alias("license"), x["dice"].alias("dice")))
-    return texts.select("doc_id", F.explode(report).alias("found")).select("doc_id", "found.*")
+    return texts.select("doc_id", F.explode(F.array_distinct(report)).alias("found")).select("doc_id", "found.*")
 
 
 def license_notices(docs: DataFrame, likeness: float = 0.8, templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
@@ -202,13 +211,13 @@ def license_notices(docs: DataFrame, likeness: float = 0.8, templates: dict[str,
     lines = F.split(plain, "\n")
     # A text of one line is its own passage; longer ones are also tried as a whole.
     whole = F.when(F.size(lines) > 1, F.translate(plain, "\n", " ")).otherwise("")
+    most = int(8 * max(len(t) for texts in templates.values() for t in texts) / ratio)
     passages = docs.select("doc_id", F.posexplode(F.concat(F.array(whole), lines)).alias("passage", "line"))
     # Repeated pairs count once, so a passage may have more words than distinct pairs, never fewer.
     few = min(sizes) * ratio
-    longest = max(len(t) for texts in templates.values() for t in texts)
     words = F.filter(F.split("line", " "), lambda w: w != "")
     sized = (
-        passages.where(F.length("line").between(int(2 * few), int(8 * longest / ratio)))
+        passages.where(F.length("line").between(int(2 * few), most))
         .select("doc_id", "passage", F.array_distinct(_pairs(words)).alias("pairs"))
         .select("doc_id", "passage", F.size("pairs").alias("size"), F.array_intersect("pairs", every).alias("pairs"))
         .where(F.size("pairs") >= few)
@@ -224,4 +233,4 @@ def license_notices(docs: DataFrame, likeness: float = 0.8, templates: dict[str,
         .select("doc_id", "passage", "found.*")
         .where(F.col("dice") >= likeness - 1e-9)
     )
-    return in_lines.unionAll(_notices_in_runs(docs, known, lengths, likeness))
+    return in_lines.unionAll(_notices_in_runs(docs, known, lengths, likeness, most))

@@ -29,7 +29,8 @@ def test_repairs_and_odd_rows(spark):
     ]
     rows = {r["conv_id"]: r for r in format_chats(spark.createDataFrame([(*t, 1) for t in turns], SCHEMA)).collect()}
     assert rows[1]["text"] == "<|user|>\nhi<|end|>\n<|assistant|>\nhello<|end|>\n" and rows[1]["cost"] == 0
-    assert rows[2]["text"].endswith("<|user|>\na\n\nb<|end|>\n<|assistant|>\nc<|end|>\n") or rows[2]["cost"] <= 3
+    assert rows[2]["text"] == "<|system|>\nfirst<|end|>\n<|user|>\na\n\nb<|end|>\n<|assistant|>\nc<|end|>\n"
+    assert rows[2]["cost"] == 3
     assert rows[3]["roles"] in (["user", "assistant"], ["system", "user"]) and rows[3]["cost"] == 1
     assert rows[None]["text"] == "<|user|>\nno id<|end|>\n"
     assert rows[4]["text"] == "<|user|>\nsame\n\nsame<|end|>\n"
@@ -57,5 +58,39 @@ def test_a_conversation_over_many_partitions_is_repaired_as_a_whole(spark, hot):
     assert text.count("<|end|>") == len(roles) and all(text.index(f"t{i}") < text.index(f"t{i + 1}") for i in range(1000, 1100))
 
 
+def test_tied_turns_come_out_alike_in_any_order(spark):
+    # Turns made up for the test: equal but for what follows their first 64 characters.
+    turns = [(1, 0, "user", "z" * 70 + str(i), 1) for i in range(6)]
+    texts = {format_chats(spark.createDataFrame(order, SCHEMA).coalesce(1)).first()["text"] for order in (turns, turns[::-1], turns[3:] + turns[:3])}
+    assert len(texts) == 1
+
+
+def _tried_repairs(roles, rules):
+    """Cost of the cheapest edits that make ``roles`` legal: every way to relabel, merge and insert, one turn after the other."""
+    best = {("",): 0.0}
+    for given in roles:
+        found = {}
+        for (*_, last), cost in best.items():
+            for role in STATES[1:]:
+                label = 0 if role == given else rules.relabel if given in STATES else rules.unknown
+                ways = [(rules.merge, role)] if role == last else []
+                ways += [
+                    (rules.insert * n, role)
+                    for n in range(3)
+                    for added in itertools.product(STATES[1:], repeat=n)
+                    if all(b in rules.follows[a] for a, b in zip((last, *added), (*added, role)))
+                ]
+                for way, end in ways:
+                    found[(end,)] = min(found.get((end,), 1e9), cost + label + way)
+        best = found
+    return min(best.values())
+
+
+def test_costs_are_those_of_actual_edits():
+    rules = ChatRules()
+    for roles in itertools.product(["system", "user", "assistant", "tool"], repeat=5):
+        assert cheapest_path([rules.step_costs(r if r in STATES else None) for r in roles])[1] == _tried_repairs(roles, rules)
+
+
 def test_empty_table(spark):
     assert format_chats(spark.createDataFrame([], SCHEMA)).count() == 0

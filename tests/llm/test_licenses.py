@@ -35,6 +35,18 @@ def test_wrapped_and_inline_notices_are_found(spark):
     assert found == [(0, 5, "MIT", 1.0), (1, 1, "GPL-3.0", 1.0), (2, 1, "MIT", 1.0)]
 
 
+def test_notices_in_long_lines_are_found(spark):
+    # Texts made up for the test.
+    notice = "Released under the MIT License."
+    texts = [notice + " " + "x" * 9_000, " ".join([notice] * 400), "\n".join([notice] * 400), notice + "\n" + "y" * 40_000, " ".join([notice] * 3)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {}
+    for r in licenses.license_notices(docs).collect():
+        found.setdefault((r["doc_id"], r["license"]), []).append(r["passage"])
+    assert set(found) == {(i, "MIT") for i in range(len(texts))}
+    assert found[0, "MIT"] == found[1, "MIT"] == [1] and set(range(1, 401)) <= set(found[2, "MIT"]) and 1 in found[3, "MIT"]
+
+
 def test_coefficient_equals_brute_force(spark):
     rows = [t for texts in licenses.TEMPLATES.values() for t in texts]
     rows += [" ".join(t.split()[1:]) for t in rows] + [t + " and more" for t in rows]

@@ -6,7 +6,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from attrition.llm.token_matrices import OpenRows, best_fit_decreasing, token_matrices
-from attrition.llm.tokens import read_definition
+from attrition.llm.tokens import WordTokenizer, read_definition
 
 
 def test_the_tree_finds_the_least_sufficient_space():
@@ -64,3 +64,15 @@ def test_documents_come_back_from_the_matrices(spark):
 def test_empty_table(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     assert token_matrices(spark.createDataFrame([], "doc_id long, text string"), read_definition(path)).count() == 0
+
+
+def test_ids_are_the_tokenizers_own():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    whole, ours = Tokenizer.from_file(path), WordTokenizer(read_definition(path))
+    random.seed(9)
+    characters = [chr(c) for c in range(1, 0x3000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(random.choice(characters[:200] if i % 2 else characters) for _ in range(30)) for i in range(3000)]
+    texts += ["It's 12 o'clock,\u00a0isn't it?", "a\u0301 \u0130 \u1e9e", "DON'T'S"]
+    expected = [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
+    assert ours.encode(t.encode() for t in texts) == expected
+    assert ours.encode(t.encode() for t in texts) == expected
