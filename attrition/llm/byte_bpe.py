@@ -109,7 +109,11 @@ class Recent(dict):
 
 
 class ByteBpe:
-    """Encoder and decoder for one vocabulary, which must hold every single byte."""
+    """Encoder and decoder for one vocabulary, which must hold every single byte.
+
+    ``pattern`` splits texts into words; as in the usual one, a blank before a visible
+    character must always begin a word.
+    """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
         if any(bytes([b]) not in ranks for b in range(256)):
