@@ -12,6 +12,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -25,6 +26,7 @@ _HEADS = 200_000
 _COUNTED_WORDS = 300_000
 _TEXTS_AT_ONCE = 1024
 _ROUNDS = 3
+_BLOCKS = 32
 _RARE, _END = 0, 1
 END_WORD = b" "  # no word contains a blank
 
@@ -51,13 +53,18 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInPandas(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
+def _numbered(tokens: list[bytes], symbols: dict[bytes, int]) -> np.ndarray:
+    """Symbols of the words of a text and of its end."""
+    found = np.fromiter(map(symbols.get, tokens, repeat(_RARE)), np.int64, len(tokens))
+    return np.append(found, _END)
+
+
 def _sample(texts: DataFrame, symbols: dict[bytes, int], documents: int) -> list[np.ndarray]:
     """Symbols of at most ``documents`` texts, chosen by a hash of their id and text."""
     hashed = texts.select("text", F.xxhash64("doc_id", "text").alias("hash"))
     last = hashed.select("hash").orderBy("hash").limit(documents).agg(F.max("hash")).first()[0]
     chosen = hashed.where(F.col("hash") <= F.lit(last)).limit(documents).collect()
-    get = symbols.get
-    return [np.array([*(get(w, _RARE) for w in words(r["text"])), _END]) for r in sorted(chosen, key=lambda r: r["hash"])]
+    return [_numbered(words(r["text"]), symbols) for r in sorted(chosen, key=lambda r: r["hash"])]
 
 
 def _learn(texts: DataFrame, model: gru.GruModel, symbols: dict[bytes, int], rate: float) -> gru.GruModel:
@@ -66,15 +73,26 @@ def _learn(texts: DataFrame, model: gru.GruModel, symbols: dict[bytes, int], rat
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model, symbols = shared.value
-        mine, get = gru.with_weights(model, gru.weights(model)), symbols.get
-        n = gru.learn(mine, (np.array([*(get(w, _RARE) for w in words(t)), _END]) for batch in batches for t in batch["text"]), rate)
+        mine = gru.with_weights(model, gru.weights(model))
+        n = gru.learn(mine, (_numbered(words(t), symbols) for batch in batches for t in batch["text"]), rate)
         if n:
-            row = gru.weights(mine).astype(np.float64)
-            yield pd.DataFrame({"place": np.arange(len(row), dtype=np.int32), "value": row * n, "n": n})
+            blocks = np.array_split(gru.weights(mine).astype(np.float64) * n, _BLOCKS)
+            yield pd.DataFrame({"block": np.arange(_BLOCKS, dtype=np.int32), "total": blocks, "n": n})
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, list] = {}
+        for batch in batches:
+            for block, total, n in zip(batch["block"], batch["total"], batch["n"]):
+                before = sums.get(block, (0.0, 0))
+                sums[block] = (before[0] + total, before[1] + n)
+        yield pd.DataFrame([(block, total, n) for block, (total, n) in sums.items()], columns=["block", "total", "n"])
 
-    fitted = texts.select("text").mapInPandas(fit, "place int, value double, n long")
-    mean = fitted.groupBy("place").agg((F.sum("value") / F.sum("n")).alias("value")).toPandas().sort_values("place")
-    return gru.with_weights(model, mean["value"].to_numpy()) if len(mean) else model
+    schema = "block int, total array<double>, n long"
+    sums = texts.select("text").mapInPandas(fit, schema).repartition(_BLOCKS, "block").mapInPandas(add, schema).toPandas()
+    if not len(sums):
+        return model
+    sums = sums.sort_values("block")
+    return gru.with_weights(model, np.concatenate(sums["total"].to_list()) / sums["n"].iloc[0])
 
 
 def score_documents(
@@ -102,27 +120,31 @@ def score_documents(
     model = gru.train(gru.new_model(frequency), _sample(training, numbers, sample), updates=updates, rate=rate)
     share = F.pmod(F.xxhash64("doc_id", "text"), F.lit(_ROUNDS))
     for i in range(_ROUNDS):
-        model = _learn(training.where(share == i), model, numbers, rate / 5 * (1 - i / _ROUNDS))
+        model = _learn(training.where(share == i), model, numbers, 0.3 * rate * (1 - i / _ROUNDS))
     # All rare words, each counted once more, and one place for words never seen.
     rare = math.log10(total - frequent + max(0, distinct - len(numbers) - (ends > 0)) + 1)
     every = math.log10(total + distinct + 1)
-    shared = docs.sparkSession.sparkContext.broadcast((model, {w: (numbers.get(w, _RARE), math.log10(n + 1)) for w, n in known.items()}))
+    # Place 0 stands for all words that are not known here.
+    places = {w: i + 1 for i, w in enumerate(known)}
+    numbered = np.array([_RARE, *(numbers.get(w, _RARE) for w in known)])
+    word_logs = np.log10(np.array([0, *known.values()], np.float64) + 1)
+    shared = docs.sparkSession.sparkContext.broadcast((model, places, numbered, word_logs))
     end_log = math.log10(ends + 1)
 
     @F.pandas_udf("n long, tail array<binary>, logs double, rare_logs double, n_rare long, model double")
     def score(column: pd.Series) -> pd.DataFrame:
-        model, known = shared.value
-        get, out = known.get, []
+        model, known, numbered, word_logs = shared.value
+        out = []
         for at in range(0, len(column), _TEXTS_AT_ONCE):
             rows, sequences = [], []
             for text in column.iloc[at : at + _TEXTS_AT_ONCE]:
                 tokens = words(text)
-                found = [get(w) for w in tokens]
-                tail = [w for w, f in zip(tokens, found) if f is None]
-                pairs = np.array([f or (_RARE, 0.0) for f in found], np.float64).reshape(-1, 2)
-                is_rare = pairs[:, 0] == _RARE
-                sequences.append(np.append(pairs[:, 0], _END).astype(np.int64))
-                rows.append((len(tokens) + 1, tail, pairs[:, 1].sum() + end_log, pairs[is_rare, 1].sum(), int(is_rare.sum())))
+                found = np.fromiter(map(known.get, tokens, repeat(0)), np.int64, len(tokens))
+                symbols, logs = numbered[found], word_logs[found]
+                is_rare = symbols == _RARE
+                tail = [tokens[i] for i in np.flatnonzero(found == 0)]
+                sequences.append(np.append(symbols, _END))
+                rows.append((len(tokens) + 1, tail, logs.sum() + end_log, logs[is_rare].sum(), int(is_rare.sum())))
             chances = gru.log_likelihoods(model, sequences) / math.log(10)
             out += [(*r, c) for r, c in zip(rows, chances)]
         return pd.DataFrame(out, columns=["n", "tail", "logs", "rare_logs", "n_rare", "model"])

@@ -66,3 +66,47 @@ def test_held_out_documents_are_likelier_than_by_counts_alone(spark, sf001):
     scored = lm_scoring.score_documents(docs, F.col("doc_id") % 5 != 0).where("doc_id % 5 = 0")
     model, base = scored.agg(F.sum("score"), F.sum("base_score")).first()
     assert model > 0.97 * base
+
+
+def test_chances_equal_a_plain_forward_pass():
+    rng = np.random.default_rng(2)
+    h, model = 4, gru.new_model(rng.integers(1, 50, 11).astype(float), hidden=4)
+    model.members += rng.normal(0, 0.3, model.members.shape).astype(np.float32)
+    document = rng.integers(0, 11, 40)
+    sigmoid = lambda x: 1 / (1 + np.exp(-x))
+    state, total = np.zeros(h), 0.0
+    for before, symbol in zip([model.start, *document], document):
+        given = model.inputs[before]
+        gates = [sigmoid(sum(state[j] * model.carry[j, i] for j in range(h)) + given[i]) for i in range(2 * h)]
+        new = [math.tanh(sum(gates[j] * state[j] * model.fresh[j, i] for j in range(h)) + given[2 * h + i]) for i in range(h)]
+        state = np.array([state[i] + gates[h + i] * (new[i] - state[i]) for i in range(h)])
+        kind, place = divmod(int(symbol), model.width)
+        for odds, chosen in ((model.classes, kind), (model.members[kind], place)):
+            odds = [sum(state[j] * odds[j, i] for j in range(h)) + odds[h, i] for i in range(odds.shape[1])]
+            total += odds[chosen] - math.log(sum(map(math.exp, odds)))
+    assert math.isclose(gru.log_likelihoods(model, [document], window=7)[0], total, rel_tol=1e-4)
+
+
+def test_gradients_equal_differences_of_the_likelihood():
+    rng = np.random.default_rng(3)
+    model = gru.new_model(rng.integers(1, 50, 11).astype(float), hidden=4)
+    documents = [rng.integers(0, 11, 12) for _ in range(3)]
+    symbols = np.stack(documents, axis=1)
+    seen = np.vstack([np.full((1, 3), model.start), symbols[:-1]])
+    slopes, _ = gru._slopes(model, seen, symbols, np.zeros((3, 4), np.float32))
+    whole = np.zeros_like(model.inputs)
+    whole[slopes["seen"]] = slopes["inputs"]
+    loss = lambda: -gru.log_likelihoods(model, documents).sum() / symbols.size
+    for name, slope in {**slopes, "inputs": whole}.items():
+        if name == "seen":
+            continue
+        weights = getattr(model, name)
+        for _ in range(12):
+            at = tuple(int(rng.integers(n)) for n in weights.shape)
+            kept = weights[at]
+            weights[at] = kept + 0.05
+            above = loss()
+            weights[at] = kept - 0.05
+            below = loss()
+            weights[at] = kept
+            assert math.isclose((above - below) / 0.1, slope[at], rel_tol=0.03, abs_tol=2e-4), (name, at)
