@@ -52,7 +52,7 @@ def merge_extract_months(extract: DataFrame, path: str) -> int:
     months = months.persist()
     try:
         n = months.count()
-        if n == 0:
+        if n == 0 and current is not None:
             return 0
         rows = XT.one_row_per_month(extract.join(months, "extract_date", "left_semi"))
         table = merge_subscriber_rows(None if current is None else current.table, rows)

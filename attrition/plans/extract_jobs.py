@@ -12,6 +12,7 @@ from attrition.operators import summaries as SU
 from attrition.operators import tariffs as TF
 from attrition.sources import tables
 from attrition.sources import workspace
+from attrition.sources.landed_files import MergedFiles
 
 
 def clean_subscriber_extract(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -75,10 +76,16 @@ def subscriber_month_over_month(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def latest_subscriber_snapshot(spark: SparkSession, base_dir: str, snapshot: str | None = None) -> DataFrame:
-    """One current row per subscriber, kept by merging the extract month by month."""
+    """One current row per subscriber, kept by merging the extract month by month.
+
+    A refresh of an existing ``snapshot`` reads only files that have landed or
+    changed since the last one.
+    """
     path = snapshot or workspace.fresh_dir(spark, "subscriber-snapshot")
-    extract = tables.extract(spark, base_dir)
-    SM.merge_extract_months(extract, path)
+    files = MergedFiles(spark, tables.table_path(base_dir, "subscriber_usage"), path)
+    if files.any_new():
+        SM.merge_extract_months(files.read_new(tables.extract(spark, base_dir)), path)
+        files.remember()
     return SM.read_subscriber_snapshot(spark, path).select(*[f.name for f in S.EXTRACT_SCHEMA.fields])
 
 

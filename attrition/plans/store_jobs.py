@@ -16,6 +16,7 @@ from attrition.operators import summaries as SU
 from attrition.plans.topic_jobs import load_ensemble
 from attrition.sources import tables
 from attrition.sources import workspace
+from attrition.sources.landed_files import MergedFiles
 
 
 def _store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -149,11 +150,16 @@ def incremental_state_summary(
     to find pending batches, so many small runs would rescan it many
     times.  ``max_batches`` (kept modest: the oldest are picked with a
     top-n buffer of that size per task) splits a large backlog into runs.
+    Where no file has landed since everything was merged, none is read.
     """
     path = summary or workspace.fresh_dir(spark, "state-summary")
-    store = _store(spark, base_dir)
-    while SM.merge_store_batches(spark, path, store, until, max_batches) > 0:
-        pass
+    files = MergedFiles(spark, tables.table_path(base_dir, "prediction_store"), path)
+    if files.any_new():
+        store = _store(spark, base_dir)
+        while SM.merge_store_batches(spark, path, store, until, max_batches) > 0 and max_batches is not None:
+            pass
+        if until is None:
+            files.remember()
     return SM.read_state_summary(spark, path)
 
 
