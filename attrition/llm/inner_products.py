@@ -11,6 +11,7 @@ vectors that are too short are left out.  The rest is multiplied exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +23,7 @@ from attrition.llm.tables import materialize
 from attrition.llm.vectors import blocks, one_per_id, unpack
 
 BUCKET, QUERIES = 4096, 1024
+_TILE_BYTES = 1 << 26
 _COORDINATES = 3
 _HIGH_COSINE = 0.8
 _SLACK = 1 + 1e-9
@@ -81,6 +83,25 @@ def search_bucket(
             yield int(query_ids[q]), int(found), int(score)
 
 
+def _search_tile(asked: pd.DataFrame, buckets: pd.DataFrame, k: int) -> pd.DataFrame:
+    """``query_id``, ``vec_id`` and ``score`` of each query's ``k`` best in all ``buckets``, longest first."""
+    held = [unpack(r.ids, r.matrix, "<i8") for r in buckets.sort_values("bucket").itertuples(index=False)]
+    out = []
+    for r in asked.itertuples(index=False):
+        query_ids, queries = unpack(r.ids, r.matrix, "<i8")
+        floors = np.frombuffer(r.floors, np.float64).copy()
+        best: dict[int, list[tuple[int, int]]] = {q: [] for q in query_ids.tolist()}
+        for ids, vectors in held:
+            for q, found, score in search_bucket(ids, vectors, query_ids, queries, floors, k):
+                best[q].append((-score, found))
+            for place, (q, found) in enumerate(best.items()):
+                if len(found) >= k:
+                    best[q] = sorted(found)[:k]
+                    floors[place] = max(floors[place], -best[q][-1][0])
+        out += [(q, i, -s) for q, found in best.items() for s, i in found]
+    return pd.DataFrame(out, columns=["query_id", "vec_id", "score"], dtype="int64")
+
+
 def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: float = 256.0) -> DataFrame:
     """For each query the ``k`` other vectors with the largest inner product.
 
@@ -125,31 +146,37 @@ def largest_products(vectors: DataFrame, is_query: Column, k: int = 5, scale: fl
         return pd.Series(out)
 
     asked = materialize(asked.withColumn("floors", floor("ids", "matrix")), "query-blocks")
-    limits = spark.sparkContext.broadcast([(r["bucket"], r["length"]) for r in buckets.select("bucket", "length").collect()])
-
-    @F.pandas_udf("array<long>")
+    # Buckets are numbered in order of length, so neighbours in that order share a column of tiles.
+    listed = sorted(tuple(r) for r in buckets.select("bucket", "length", F.length("matrix")).collect())
+    blocks_asked = asked.count()
+    per_task = math.isqrt(len(listed) * blocks_asked // (4 * spark.sparkContext.defaultParallelism))
+    side = max(1, min(per_task, _TILE_BYTES // max(1, *(size for _, _, size in listed))))
+    names = spark.sparkContext.broadcast(np.array([bucket for bucket, _, _ in listed]))
+    limits = [max(length for _, length, _ in listed[at : at + side]) for at in range(0, len(listed), side)]
+    limits = spark.sparkContext.broadcast(np.array(limits))
+
+    @F.pandas_udf("int")
+    def column(bucket: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(names.value, bucket.to_numpy()) // side)
+
+    @F.pandas_udf("array<int>")
     def reachable(matrices: pd.Series, ids: pd.Series, floors: pd.Series) -> pd.Series:
         out = []
         for i, m, f in zip(ids, matrices, floors):
-            lengths = _lengths(unpack(i, m, "<i8")[1])
-            least = np.frombuffer(f, np.float64)
-            out.append([b for b, longest in limits.value if (lengths * longest * _SLACK >= least).any()])
+            lengths, least = _lengths(unpack(i, m, "<i8")[1]), np.frombuffer(f, np.float64)
+            out.append([c for c, longest in enumerate(limits.value) if (lengths * longest * _SLACK >= least).any()])
         return pd.Series(out)
 
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for r in batch.itertuples(index=False):
-                found = search_bucket(
-                    *unpack(r.ids, r.matrix, "<i8"), *unpack(r.query_ids, r.queries, "<i8"), np.frombuffer(r.floors, np.float64), k
-                )
-                yield pd.DataFrame(found, columns=["query_id", "vec_id", "score"], dtype="int64")
-
-    pairs = asked.select(
-        F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"), "floors",
-        F.explode(reachable("matrix", "ids", "floors")).alias("bucket"),
-    ).repartition("bucket")
-    found = pairs.join(buckets, "bucket").select("ids", "matrix", "query_ids", "queries", "floors")
-    return _ranked(found.mapInPandas(search, "query_id long, vec_id long, score long"), k)
+    line = F.pmod(F.xxhash64("ids"), F.lit(-(-blocks_asked // side) or 1)).cast("int")
+    sent = asked.select(line.alias("line"), F.explode(reachable("matrix", "ids", "floors")).alias("column"), "ids", "matrix", "floors")
+    tiles = materialize(sent.select("line", "column").distinct(), "tiles")
+    visited = tiles.join(buckets.select(column("bucket").alias("column"), "bucket", "ids", "matrix"), "column")
+    found = (
+        sent.groupBy("line", "column")
+        .cogroup(visited.groupBy("line", "column"))
+        .applyInPandas(lambda asked, buckets: _search_tile(asked, buckets, k), "query_id long, vec_id long, score long")
+    )
+    return _ranked(found, k)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:

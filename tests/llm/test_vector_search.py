@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -122,3 +123,20 @@ def test_graph_search_on_embeddings(spark, sf001):
         scores[q] = -9
         hits += len(set(np.argsort(-scores)[:20].tolist()) & {i for i, _ in near})
     assert hits >= 0.9 * 20 * len(matrix) / 20
+
+
+def test_tiles_of_several_blocks_find_what_single_ones_find():
+    """Floors raised from bucket to bucket lose no result, ties included."""
+    rng = np.random.default_rng(4)
+    vectors = rng.integers(-4, 5, (600, 5))
+    vectors = vectors[np.argsort(-(vectors**2).sum(axis=1), kind="stable")]
+    pack = lambda ids, rows: {"ids": ids.astype("<i8").tobytes(), "matrix": rows.astype("<i8").tobytes()}
+    ids = np.arange(600)
+    buckets = pd.DataFrame([{"bucket": b, **pack(ids[at : at + 50], vectors[at : at + 50])} for b, at in enumerate(range(0, 600, 50))])
+    asked = pd.DataFrame([{**pack(part, vectors[part]), "floors": np.full(len(part), -np.inf).tobytes()} for part in (ids[::20], ids[7::90])])
+    found = inner_products._search_tile(asked, buckets, 5)
+    scores = vectors @ vectors.T
+    for q in [*ids[::20], *ids[7::90]]:
+        exact = sorted((-scores[q, i], i) for i in ids if i != q)[:5]
+        mine = found[found["query_id"] == q]
+        assert sorted(zip(-mine["score"], mine["vec_id"])) == exact
