@@ -255,8 +255,8 @@ def _descend(model: GruModel, slopes: dict[str, np.ndarray], first: dict[str, np
     """One step of Adam; of the weights of input symbols only those of the symbols ``seen`` move."""
     step = rate * np.sqrt(1 - 0.99 ** (update + 1)) / (1 - 0.9 ** (update + 1))
     for n in _WEIGHTS:
-        slope, used = slopes[n], slopes["seen"] if n == "inputs" else slice(None)
-        np.clip(slope, -1, 1, out=slope)
+        used = slopes["seen"] if n == "inputs" else slice(None)
+        slope = np.clip(slopes[n][used], -1, 1)
         mean, square = first[n][used], second[n][used]
         mean += 0.1 * (slope - mean)
         square += 0.01 * (slope * slope - square)
@@ -267,7 +267,7 @@ def _descend(model: GruModel, slopes: dict[str, np.ndarray], first: dict[str, np
 def _slopes(model: GruModel, seen: np.ndarray, symbols: np.ndarray, state: np.ndarray) -> tuple[dict[str, np.ndarray], np.ndarray]:
     """Gradients of the mean negative log-likelihood of one window, and the state after it; symbols below 0 are gaps.
 
-    The gradients of ``inputs`` are those of the distinct symbols ``seen``.
+    Only the distinct symbols ``seen`` have gradients of ``inputs`` other than zero.
     """
     steps, lanes = seen.shape
     h = state.shape[1]
@@ -312,5 +312,6 @@ def _slopes(model: GruModel, seen: np.ndarray, symbols: np.ndarray, state: np.nd
     slopes["fresh"] = (reset * priors).reshape(-1, h).T @ given[:, 2 * h :]
     slopes["carry"] = priors.reshape(-1, h).T @ given[:, : 2 * h]
     order, slopes["seen"], first = _sorted_runs(seen.ravel(), model.start)
-    slopes["inputs"] = np.add.reduceat(given[order], first, axis=0)
+    slopes["inputs"] = np.zeros_like(model.inputs)
+    slopes["inputs"][slopes["seen"]] = np.add.reduceat(given[order], first, axis=0)
     return slopes, states[-1].copy()

@@ -94,10 +94,8 @@ def test_gradients_equal_differences_of_the_likelihood():
     symbols = np.stack(documents, axis=1)
     seen = np.vstack([np.full((1, 3), model.start), symbols[:-1]])
     slopes, _ = gru._slopes(model, seen, symbols, np.zeros((3, 4), np.float32))
-    whole = np.zeros_like(model.inputs)
-    whole[slopes["seen"]] = slopes["inputs"]
     loss = lambda: -gru.log_likelihoods(model, documents).sum() / symbols.size
-    for name, slope in {**slopes, "inputs": whole}.items():
+    for name, slope in slopes.items():
         if name == "seen":
             continue
         weights = getattr(model, name)
