@@ -1,6 +1,7 @@
 """Published messages can be scored, merges take late rows, and broken inputs have defined results."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -145,3 +146,23 @@ def test_csv_records_are_scored_through_a_topic(spark, sf001):
     found = stream_jobs.score_csv_through_topic(spark, path, load_ensemble(spark, sf001), max_messages=1000)
     assert support.sorted_rows(found.select(*RESULT)) == support.sorted_rows(model_jobs.scored_extract(spark, sf001).select(*RESULT))
     assert found.select("batch_id").distinct().count() > 1
+
+
+def test_small_micro_batches_keep_little_state(spark, sf001):
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    dirs, path = stream_jobs.RunDirs.fresh(spark, "test-state"), workspace.fresh_dir(spark, "test-csv")
+    rows = tables.extract(spark, sf001).limit(300)
+    rows.select(*(F.col(c).alias(w) for w, c, _ in S.WIRE_FIELDS)).write.options(header="true", escape='"').csv(path)
+    ensemble = load_ensemble(spark, sf001)
+    found = stream_jobs.score_csv_through_topic(spark, path, ensemble, dirs, max_messages=100).count()
+    assert [p.name for p in Path(dirs.checkpoint, "state", "0").iterdir() if p.name.isdigit()] == ["0"]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == usual
+
+    # The same messages landed a second time, at the same positions, are scored once.
+    topic, again = f"{dirs.output}/topic", workspace.fresh_dir(spark, "test-topic")
+    for _ in range(2):
+        spark.read.parquet(topic).write.mode("append").parquet(again)
+    messages = TP.topic_subscribe(spark, TP.Topic("subscribers", path=again), max_files_per_trigger=1)
+    store = ST.Store(f"{again}-store")
+    scorer.start_scorer(messages, ensemble, store, "predictions", "twice", f"{again}-checkpoint", state_partitions=2).awaitTermination()
+    assert scorer.read_scored(spark, store, "predictions").count() == found > 200
