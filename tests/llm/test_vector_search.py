@@ -112,6 +112,26 @@ def test_search_widens_until_enough_is_found(spark):
     assert hits >= 0.94 * 20 * 100
 
 
+@pytest.mark.parametrize("columns", [7, 40, 700, 1011])
+def test_largest_entries_of_rows(columns):
+    near = np.random.default_rng(columns).normal(size=(20, columns))
+    best = neighbour_graph._largest(near, 7)
+    assert np.sort(best, axis=1).tolist() == np.sort(np.argsort(-near, axis=1)[:, :7], axis=1).tolist()
+
+
+def test_lists_of_the_graph_hold_the_nearest(spark):
+    """Vectors without any clusters, for which comparing neighbours of neighbours finds little."""
+    vectors = np.random.default_rng(6).normal(size=(3000, 64))
+    vectors /= np.linalg.norm(vectors, axis=1)[:, None]
+    rows = [(i, v.tolist(), neighbour_graph._pack(v)) for i, v in enumerate(vectors)]
+    edges = neighbour_graph.build_graph(spark.createDataFrame(rows, "node long, v array<double>, small binary")).toPandas()
+    near = vectors @ vectors.T
+    np.fill_diagonal(near, -9)
+    exact = np.argsort(-near, axis=1)[:, :32]
+    hits = sum(len(set(exact[node]) & set(others)) for node, others in edges.groupby("node")["other"])
+    assert hits >= 0.99 * exact.size
+
+
 def test_graph_search_on_embeddings(spark, sf001):
     vectors = read_table(spark, sf001.replace("sf0.01", "sf0.1"), "embeddings")
     rows = vectors.toPandas().sort_values("vec_id")
