@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import gc
 import json
 import os
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain, compress
 
 import numpy as np
@@ -36,6 +38,18 @@ def _encode_apart(tokenizer: Tokenizer, texts: list[str], gap: str) -> Iterator[
         yield from (ids[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist()))
 
 
+@contextmanager
+def _collector_paused() -> Iterator[None]:
+    """For work that makes very many objects but no reference cycles: the collector would walk all kept words again and again."""
+    enabled = gc.isenabled()
+    gc.disable()
+    try:
+        yield
+    finally:
+        if enabled:
+            gc.enable()
+
+
 class WordTokenizer:
     """Ids of texts for a tokenizer that never looks across white space.
 
@@ -102,6 +116,7 @@ class WordTokenizer:
         new = list(pieces.difference(self.pieces))
         self.pieces.update(zip(new, _encode_apart(self.single, new, "\n")))
 
+    @_collector_paused()
     def encode(self, texts: Iterable[bytes | None]) -> list[bytes]:
         """Little-endian unsigned 32-bit ids of each UTF-8 text; none for a null text."""
         if len(self.known) > _CACHED_WORDS:

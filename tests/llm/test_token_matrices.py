@@ -1,3 +1,4 @@
+import gc
 import os
 import random
 from collections import defaultdict
@@ -76,3 +77,16 @@ def test_ids_are_the_tokenizers_own():
     expected = [np.array(e.ids, "<u4").tobytes() for e in whole.encode_batch(texts, add_special_tokens=False)]
     assert ours.encode(t.encode() for t in texts) == expected
     assert ours.encode(t.encode() for t in texts) == expected
+
+
+def test_encoding_many_new_words_starts_no_garbage_collection():
+    encoder = WordTokenizer(read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    texts = [" ".join(f"Word{i}x{j}," for j in range(100)).encode() for i in range(200)]
+    started = []
+    gc.callbacks.append(lambda phase, info: started.append(phase))
+    try:
+        encoder.encode(texts)
+        during = len(started)
+    finally:
+        gc.callbacks.pop()
+    assert during == 0 and gc.isenabled()
