@@ -3,8 +3,9 @@
 A text is split into words first.  A word that is itself a token, as most are, is
 found in two steps that need no search: a minimal perfect hash names the only
 place where it could stand in the table of tokens, and one comparison tells
-whether it does.  Any other word is merged from its bytes, lowest rank first, with
-a heap over a linked list, so that a word of any length takes n log n steps.
+whether it does.  Any other word is merged from its bytes, lowest rank first: a short
+one by looking for the lowest rank each time, a long one with a heap over a linked
+list, so that a word of any length takes n log n steps.
 """
 
 from __future__ import annotations
@@ -26,9 +27,12 @@ from pyspark.sql import functions as F
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 _CUT = re.compile(r" (?=\S)")
+#: Latin letters, which are one word in any version of Unicode.
+_is_word = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u02af]+").fullmatch
+_SHORT = 32
 _KEYS_PER_BUCKET = 2
 _SHIFTS_AT_ONCE = 64
-_CACHED_WORDS, _CACHED_CHUNKS = 600_000, 100_000
+_CACHED_WORDS, _CACHED_CHUNKS = 50_000, 300_000
 #: Odd factors that mix hashes, and the largest 64-bit number.
 _SPREAD, _MIX, _ALL = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, (1 << 64) - 1
 
@@ -99,6 +103,7 @@ class Recent(dict):
 
     def __missing__(self, text: str) -> bytes:
         if len(self) >= self.size:
+            self.older = {}  # freed before the copy is made
             self.older = dict(self)
             self.clear()
         ids = self.older.get(text)
@@ -112,7 +117,7 @@ class ByteBpe:
     """Encoder and decoder for one vocabulary, which must hold every single byte.
 
     ``pattern`` splits texts into words; as in the usual one, a blank before a visible
-    character must always begin a word.
+    character must always begin a word, and letters after it belong to that word.
     """
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
@@ -138,10 +143,31 @@ class ByteBpe:
         }
         #: The same for two single bytes, shifted by 32 bits; below 0 where there is none.
         self.pairs = [r << 32 if (r := ranks.get(bytes([a, b]), -1)) >= 0 else -1 for a in range(256) for b in range(256)]
+        #: The same as plain ranks; ``size`` where there is none.
+        self.short_pairs = [self.size if r < 0 else r >> 32 for r in self.pairs]
+        #: Ids of words, and of chunks with the blank before them.
         self.words, self.chunks = Recent(_CACHED_WORDS, self._encode_word), Recent(_CACHED_CHUNKS, self._encode_chunk)
 
     def merge(self, word: bytes) -> list[int]:
         """Ids of one word: neighbours are joined in the order of their joint rank, leftmost first."""
+        return self._merge_short(word) if len(word) <= _SHORT else self._merge_long(word)
+
+    def _merge_short(self, word: bytes) -> list[int]:
+        size, rank, none, pairs = self.size, self.joints.get, self.size, self.short_pairs
+        ids = [self.singles[b] for b in word]
+        #: Joint rank of each place and the next.
+        joint = [pairs[a << 8 | b] for a, b in zip(word, word[1:])]
+        while joint and (lowest := min(joint)) < none:
+            i = joint.index(lowest)
+            ids[i] = lowest
+            del ids[i + 1], joint[i]
+            if i < len(joint):
+                joint[i] = rank(lowest * size + ids[i + 1], none)
+            if i:
+                joint[i - 1] = rank(ids[i - 1] * size + lowest, none)
+        return ids
+
+    def _merge_long(self, word: bytes) -> list[int]:
         size, rank, push, pop = self.size, self.joints.get, heappush, heappop
         ids = [self.singles[b] for b in word]
         n = len(ids)
@@ -187,7 +213,12 @@ class ByteBpe:
         return b"".join(map(self.words.__getitem__, self.pattern.findall(text)))
 
     def _encode_chunk(self, chunk: str) -> bytes:
-        return self._encode_words(" " + chunk)
+        if _is_word(chunk):
+            return self._encode_word(" " + chunk)
+        first, *others = self.pattern.findall(" " + chunk)
+        if not others:
+            return self._encode_word(first)
+        return self.chunks[first[1:]] + b"".join(map(self.words.__getitem__, others))
 
     def encode(self, text: str) -> bytes:
         """Little-endian unsigned 32-bit ids of a text.

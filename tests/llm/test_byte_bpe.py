@@ -48,3 +48,27 @@ def test_forgotten_words_are_learnt_again(monkeypatch):
     encoder = ByteBpe(read_ranks(_path()))
     assert [encoder.encode(t) for t in texts] == _expected(texts)
     assert len(encoder.words) <= 10 and len(encoder.chunks) <= 5
+
+
+def test_short_and_long_words_merge_alike():
+    encoder = ByteBpe(read_ranks(_path()))
+    random.seed(3)
+    for size in [*range(1, 40), 200]:
+        word = "".join(random.choice("aaeinrst é") for _ in range(size)).encode()
+        assert encoder._merge_short(word) == encoder._merge_long(word) == encoder.merge(word)
+
+
+def test_plain_words_are_not_split_again():
+    encoder = ByteBpe(read_ranks(_path()))
+    split = encoder.pattern
+    searched = []
+
+    class Counted:
+        def findall(self, text):
+            searched.append(text)
+            return split.findall(text)
+
+    encoder.pattern = Counted()
+    text = "One señor said (one), said señor."
+    assert encoder.encode(text) == _expected([text])[0]
+    assert searched == ["One", " (one),", " (", " señor."]
