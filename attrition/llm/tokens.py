@@ -38,6 +38,17 @@ def _encode_apart(tokenizer: Tokenizer, texts: list[str], gap: str) -> Iterator[
         yield from (ids[a:b] for a, b in zip(cuts.tolist(), cuts[1:].tolist()))
 
 
+def _encode_lines(tokenizer: Tokenizer, lines: list[str], end: int) -> Iterator[bytes]:
+    """Ids of each line, many at a time, for a tokenizer that makes every line end the id ``end`` and cuts there."""
+    for at in range(0, len(lines), _WORDS_AT_ONCE):
+        part = lines[at : at + _WORDS_AT_ONCE]
+        (found,) = tokenizer.encode_batch_fast(["\n".join(part) + "\n"], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        ends = 4 * np.flatnonzero(ids == end)
+        held = ids.tobytes()
+        yield from (held[a:b] for a, b in zip([0, *(ends[:-1] + 4).tolist()], ends.tolist()))
+
+
 @contextmanager
 def _collector_paused() -> Iterator[None]:
     """For work that makes very many objects but no reference cycles: the collector would walk all kept words again and again."""
@@ -73,9 +84,14 @@ class WordTokenizer:
             self.cut = regex.compile(rule[0])
             #: Words left to the tokenizer: names of added tokens, and later scripts, on whose letters libraries may differ.
             self.special = re.compile("|".join(["[\u0500-\U0010ffff]", *(re.escape(t["content"]) for t in parts["added_tokens"])]), re.IGNORECASE)
-            lines = {"type": "Split", "pattern": {"String": "\n"}, "behavior": "Removed", "invert": False}
+            lines = {"type": "Split", "pattern": {"String": "\n"}, "behavior": "Isolated", "invert": False}
             parts |= {"added_tokens": [], "normalizer": None, "pre_tokenizer": {"type": "Sequence", "pretokenizers": [lines, *rule[1]]}}
             self.single = Tokenizer.from_str(json.dumps(parts))
+            ends = self.single.encode("\n", add_special_tokens=False).ids
+            if len(ends) == 1 and self.single.encode("a\n\nb", add_special_tokens=False).ids[1:3] == 2 * ends:
+                (self.line_end,) = ends
+            else:
+                self.cut = None
         apart = self._ids("One") + self._ids("two,") + self._ids("3")
         if self._ids("One two,\n\t 3 ") != apart:
             raise ValueError("this tokenizer's ids depend on white space between words")
@@ -91,13 +107,14 @@ class WordTokenizer:
         if len(self.pieces) > _CACHED_PIECES:
             self.pieces = {}
         # Words of the letters a to z are pieces as they are.
-        simple = [w for w in words if w.isalpha() and w.islower()]
+        simple, others = [], []
+        for word in words:
+            (simple if word.isalpha() and word.islower() else others).append(word)
         pieces = [w.decode() for w in simple]
         self._learn_pieces(set(pieces))
         self.known.update(zip(simple, map(self.pieces.__getitem__, pieces)))
 
-        words = [w for w in words if not (w.isalpha() and w.islower())]
-        texts = [w.decode("utf-8", "replace") for w in words]
+        words, texts = others, [w.decode("utf-8", "replace") for w in others]
         if self.special.search(" ".join(texts)):
             whole = [self.special.search(t) is not None for t in texts]
             self.known.update(zip(compress(words, whole), _encode_apart(self.tokenizer, list(compress(texts, whole)), " ")))
@@ -114,7 +131,7 @@ class WordTokenizer:
 
     def _learn_pieces(self, pieces: set[str]) -> None:
         new = list(pieces.difference(self.pieces))
-        self.pieces.update(zip(new, _encode_apart(self.single, new, "\n")))
+        self.pieces.update(zip(new, _encode_lines(self.single, new, self.line_end)))
 
     @_collector_paused()
     def encode(self, texts: Iterable[bytes | None]) -> list[bytes]:

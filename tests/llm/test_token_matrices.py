@@ -6,6 +6,7 @@ from collections import defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
+from attrition.llm import tokens
 from attrition.llm.token_matrices import OpenRows, best_fit_decreasing, token_matrices
 from attrition.llm.tokens import WordTokenizer, read_definition
 
@@ -90,3 +91,12 @@ def test_encoding_many_new_words_starts_no_garbage_collection():
     finally:
         gc.callbacks.pop()
     assert during == 0 and gc.isenabled()
+
+
+def test_pieces_are_encoded_without_looking_up_where_they_stand(monkeypatch):
+    """Positions of ids cost more than the ids, so pieces of words are told apart by the line ends between them."""
+    tokenizer = WordTokenizer(read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+    text = "Zürich's 42nd señor, xqzvw!? a\nb"
+    expected = np.array(tokenizer.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    monkeypatch.setattr(tokens, "_encode_apart", None)
+    assert tokenizer.encode([text.encode(), None, b""]) == [expected, b"", b""]
